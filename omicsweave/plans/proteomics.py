@@ -95,9 +95,12 @@ def inference_edges(groups: DataFrame) -> DataFrame:
     return split_explode(proteins, PEPTIDES, "peptide_sequence", keep=[EXPERIMENT, "uniprot_id"])
 
 
-def quantification_edges(groups: DataFrame) -> DataFrame:
-    """One row per protein token and sample whose intensity is not 0 (null and NaN pass)."""
-    samples = sample_names(groups)
+def quantification_edges(groups: DataFrame, samples: list[str] | None = None) -> DataFrame:
+    """One row per protein token and sample whose intensity is not 0 (null and NaN pass).
+
+    ``samples`` defaults to those found in the header of ``groups``.
+    """
+    samples = sample_names(groups) if samples is None else samples
     rows = source_rows(groups, [PROTEINS, *[LFQ_PREFIX + s for s in samples]])
     long = unpivot_samples(rows, [EXPERIMENT, PROTEINS], samples, LFQ_PREFIX, "lfq_intensity", "sample_name")
     measured = long.where(~F.col("lfq_intensity").eqNullSafe(0))
@@ -268,7 +271,7 @@ def protein_group_export(spark: SparkSession, groups: DataFrame, out_root: str)
         "peptide_nodes": peptide_nodes(rows),
         "experiment_peptide": experiment_peptide_edges(rows),
         "inference": inference_edges(rows),
-        "quantification": quantification_edges(rows),
+        "quantification": quantification_edges(rows, samples),
     }
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for name, df in tables.items():

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from omicsweave.functions.text import normalize_missing
 from omicsweave.operators.tabular import dedupe_copies, lowest_per_key, rank_average
 from omicsweave.session import work_dir
+from omicsweave.sources.delimited import read_delimited_exports
+from omicsweave.sources.sqlite import read_sqlite_table
 from omicsweave.sources.tables import read_table
 
 FEATURE_KEY = ("source_file", "alignment_id")
@@ -82,6 +84,39 @@ def confident_annotations(alignments: DataFrame, extra=()) -> DataFrame:
     return dedupe_copies(kept, FEATURE_KEY)
 
 
+# Columns read from alignment export files and their types.
+EXPORT_TYPES = {
+    "source_file": "string",
+    "alignment_id": "long",
+    "ion_mode": "string",
+    "average_rt_min": "double",
+    "average_mz": "double",
+    "metabolite_name": "string",
+    "adduct_type": "string",
+    "post_curation_result": "string",
+    "formula": "string",
+    "inchikey": "string",
+}
+EXPORT_PREAMBLE_LINES = 4
+
+
+def read_alignment_exports(spark: SparkSession, path: str, preamble_lines: int = EXPORT_PREAMBLE_LINES) -> DataFrame:
+    """Alignment export files (tab-separated, preamble, header) as typed feature columns.
+
+    Fails when a file's header lacks a required column; missing-value tokens and empty
+    fields read as null.
+    """
+    text = read_delimited_exports(spark, path, list(EXPORT_TYPES), sep="\t", preamble_lines=preamble_lines)
+    return text.select(
+        *[(F.col(c) if t == "string" else F.col(c).try_cast(t)).alias(c) for c, t in EXPORT_TYPES.items()]
+    )
+
+
+def confident_annotations_from_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Confident features of the alignment export files under ``path``."""
+    return confident_annotations(read_alignment_exports(spark, path))
+
+
 # ---------------------------------------------------------------------------- lookups
 
 
@@ -163,6 +198,47 @@ def library_compounds(spectra: DataFrame) -> DataFrame:
     return tagged.where(F.col("ion_mode").isNotNull())
 
 
+LIBRARY_TABLE = "compondPrimary"
+
+
+def library_compounds_from_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scans the compound table of every library database file under ``path`` in parallel.
+
+    Rows are tagged with the ion mode of their file (``positive.db``, ``negative.db``);
+    columns a file lacks are null in its rows.
+    """
+    scanned = read_sqlite_table(spark, path, LIBRARY_TABLE)
+    tagged = scanned.withColumnRenamed("source_file", "source_db")
+    for c in LIBRARY_COLUMNS:
+        if c not in tagged.columns:
+            tagged = tagged.withColumn(c, F.lit(None))
+    typed = tagged.select(
+        F.col("ID").cast("long"),
+        F.col("Name").cast("string"),
+        F.col("InChIKey").cast("string"),
+        F.col("Formula").cast("string"),
+        F.col("PrecursorMz").cast("double"),
+        F.col("Adduct").cast("string"),
+        F.col("RetentionTime").cast("double"),
+        F.col("Comment").cast("string"),
+        "source_db",
+    )
+    return library_compounds(typed)
+
+
+STRUCTURES_TABLE = "structures"
+
+
+def structure_lookup_from_database(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Reads the InChIKey rows of a relational ``structures`` table and publishes the lookup.
+
+    The type filter runs inside the database with a case-sensitive comparison; ranges of
+    ``id`` are read in parallel.
+    """
+    structures = read_sqlite_table(spark, path, STRUCTURES_TABLE, partition_column="id")
+    return publish_table(spark, structure_lookup(structures), out_path)
+
+
 def valid_library_rows(compounds: DataFrame) -> DataFrame:
     """Records whose InChIKey is present and not a sentinel (exact text, no trimming)."""
     key = F.col("InChIKey")

@@ -22,6 +22,7 @@ from omicsweave.plans.graph_load import (
     merge_into_store,
     table_counts,
 )
+from omicsweave.sources.csv import read_csv_typed, write_csv
 from omicsweave.sources.graph_store import GraphStore
 from omicsweave.sources.tables import read_table
 from omicsweave.session import work_dir
@@ -153,16 +154,33 @@ def build_reaction_graph(spark: SparkSession, files: dict[str, FileRows], store_
 
 
 def merge_delivery(spark: SparkSession, store_root: str, files: dict[str, FileRows]) -> GraphStore:
-    """Merges one delivery of the reaction graph files into the store at ``store_root``.
+    """Merges one delivery of reaction graph files into the store at ``store_root``.
 
-    Existing nodes and edges keep their properties; rows dropped in earlier deliveries are
-    not retried.
+    All four node files are merged first; then the edge files present in ``files``.
+    Existing nodes and edges keep their properties, new ids and pairs take their first
+    listing in this delivery, and rows dropped in earlier deliveries are not retried.
+    Merging the same delivery again writes nothing.
     """
     store = GraphStore(spark, store_root)
-    merge_into_store(store, NODE_SPECS, EDGE_SPECS, files, line_col=LINE)
+    edge_specs = [s for s in EDGE_SPECS if s.name in files]
+    merge_into_store(store, NODE_SPECS, edge_specs, files, line_col=LINE)
     return store
 
 
+def export_graph_csv(graph: dict[str, DataFrame], folder: str) -> dict[str, str]:
+    """Writes every node and edge table as a headered CSV folder for graph import.
+
+    Quotes are doubled, blanks kept, and null is written apart from the empty string, so
+    reading a folder back with :func:`~omicsweave.sources.csv.read_csv_typed` gives the same
+    rows. Returns the folder of each table.
+    """
+    paths = {}
+    for name, table in graph.items():
+        paths[name] = f"{folder.rstrip('/')}/{name}"
+        write_csv(table, paths[name])
+    return paths
+
+
 # ---------------------------------------------------------------------------- graph queries
 
 
@@ -342,3 +360,10 @@ def orphan_reactions_from_tables(spark: SparkSession, data_dir: str) -> DataFram
 
 def reaction_role_conflicts_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return reaction_role_conflicts(_files(spark, data_dir))
+
+
+def graph_csv_export_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports all seven tables as CSV and returns the CONTAINS edges as read back."""
+    graph = reaction_graph(_files(spark, data_dir))
+    paths = export_graph_csv(graph, work_dir(spark, "graph_csv_export"))
+    return read_csv_typed(spark, paths["CONTAINS"], graph["CONTAINS"].schema)

@@ -58,3 +58,17 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True, with_
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema, multi_line: bool = True) -> DataFrame:
+    """Reads a folder written by :func:`write_csv` back into ``schema``'s columns and types.
+
+    Text columns come back unchanged; other columns are cast from their written text
+    (numbers are written in a form that reads back to the same value).
+    """
+    text = read_csv_text(spark, path, multi_line=multi_line)
+    cols = []
+    for field in schema.fields:
+        col = F.col(f"`{field.name}`")
+        cols.append((col if field.dataType.simpleString() == "string" else col.try_cast(field.dataType)).alias(field.name))
+    return text.select(*cols)

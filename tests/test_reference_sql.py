@@ -80,3 +80,9 @@ def test_query_matches_reference_sql(spark, name, folder):
     rel = _duck(folder).sql(sql)
     assert result.columns == rel.columns
     assert_same_rows(result, rel.fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_graph_csv_export_reads_back_contains_edges(spark, folder):
+    result = rg.graph_csv_export_from_tables(spark, table_dir(folder))
+    assert_same_rows(result, _duck(folder).sql(rg_sql.CONTAINS_EDGES_SQL).fetchall())

@@ -18,7 +18,7 @@ Design notes for large exports:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicsweave.functions.text import split_tokens
@@ -30,6 +30,7 @@ from omicsweave.operators.tabular import (
     unpivot_samples,
 )
 from omicsweave.session import work_dir
+from omicsweave.sources.delimited import delimited_fields, field, header_layouts
 from omicsweave.sources.tables import read_table
 
 EXPERIMENT = "experiment_id"
@@ -64,28 +65,48 @@ def source_rows(groups: DataFrame, columns) -> DataFrame:
     return dedupe_copies(groups.select(*keep), [EXPERIMENT, ROW_ID])
 
 
-def peptide_tokens(groups: DataFrame) -> DataFrame:
-    """``(experiment_id, id, pos, peptide_sequence)`` for every token; copies give equal rows."""
-    return split_explode(groups, PEPTIDES, "peptide_sequence", pos_col="pos", keep=[EXPERIMENT, ROW_ID])
+def peptide_tokens(groups: DataFrame, order_cols=(ROW_ID,)) -> DataFrame:
+    """``(experiment_id, order columns..., pos, peptide_sequence)`` for every token."""
+    keep = [EXPERIMENT, *[c for c in order_cols if c != EXPERIMENT]]
+    return split_explode(groups, PEPTIDES, "peptide_sequence", pos_col="pos", keep=keep)
 
 
-def peptide_nodes(groups: DataFrame, bucket_width: int = ID_BUCKET_WIDTH) -> DataFrame:
-    """Distinct sequences per experiment, numbered 0..n-1 by first appearance (id, then position)."""
+def peptide_nodes(
+    groups: DataFrame,
+    order_cols=(ROW_ID,),
+    bucket: Column | None = None,
+    bucket_width: int = ID_BUCKET_WIDTH,
+) -> DataFrame:
+    """Distinct sequences per experiment, numbered 0..n-1 by first appearance.
+
+    Appearance order is ``order_cols`` (default the source id), then position in the cell.
+    ``bucket`` must not decrease along that order; it defaults to the source id divided by
+    ``bucket_width``, so one window task never holds more than a bucket of source rows.
+    """
+    firsts_struct = F.struct(
+        *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)], F.col("pos").alias("p")
+    )
     firsts = (
-        peptide_tokens(groups)
+        peptide_tokens(groups, order_cols)
         .groupBy(EXPERIMENT, "peptide_sequence")
-        .agg(F.min(F.struct(F.col(ROW_ID).alias("i"), F.col("pos").alias("p"))).alias("f"))
-        .select(EXPERIMENT, "peptide_sequence", F.col("f.i").alias("_fid"), F.col("f.p").alias("_fpos"))
-    )
-    numbered = ordered_position(
-        firsts, [EXPERIMENT], ["_fid", "_fpos"], F.floor(F.col("_fid") / F.lit(bucket_width)), "peptide_id"
+        .agg(F.min(firsts_struct).alias("f"))
+        .select(
+            EXPERIMENT,
+            "peptide_sequence",
+            *[F.col(f"f.o{i}").alias(f"_o{i}") for i in range(len(order_cols))],
+            F.col("f.p").alias("_p"),
+        )
     )
+    order = [f"_o{i}" for i in range(len(order_cols))] + ["_p"]
+    if bucket is None:
+        bucket = F.floor(F.col("_o0") / F.lit(bucket_width))
+    numbered = ordered_position(firsts, [EXPERIMENT], order, bucket, "peptide_id")
     return numbered.select(EXPERIMENT, "peptide_id", "peptide_sequence")
 
 
 def experiment_peptide_edges(groups: DataFrame) -> DataFrame:
     """Each distinct peptide sequence once per experiment that observed it."""
-    return peptide_tokens(groups).select("peptide_sequence", EXPERIMENT).distinct()
+    return peptide_tokens(groups, ()).select("peptide_sequence", EXPERIMENT).distinct()
 
 
 def inference_edges(groups: DataFrame) -> DataFrame:
@@ -180,7 +201,7 @@ def experiment_summary(groups: DataFrame) -> DataFrame:
 def approx_distinct_peptides(groups: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct peptide tokens per experiment (relative std. dev. ``rsd``)."""
     return (
-        peptide_tokens(groups)
+        peptide_tokens(groups, ())
         .groupBy(EXPERIMENT)
         .agg(F.approx_count_distinct("peptide_sequence", rsd).cast("double").alias("approx_peptides"))
     )
@@ -255,20 +276,29 @@ def approx_intensity_quantiles(groups: DataFrame, accuracy: int = 10000) -> Data
 # ---------------------------------------------------------------------------- export job
 
 
-def protein_group_export(spark: SparkSession, groups: DataFrame, out_root: str) -> DataFrame:
+def protein_group_export(
+    spark: SparkSession,
+    groups: DataFrame,
+    out_root: str,
+    samples: list[str] | None = None,
+    order_cols=(ROW_ID,),
+    bucket: Column | None = None,
+) -> DataFrame:
     """Writes the four graph-import tables per experiment and reports rows written.
 
     Tables go to ``<out_root>/<output>/experiment_id=<id>/``, overwriting only the
     experiments present (dynamic partition overwrite), so a rerun or restart replaces an
     experiment's outputs instead of duplicating them. Columns and sample headers are
     checked before any row is read; the pruned, deduplicated source rows are checkpointed
-    once and feed all four tables.
+    once and feed all four tables. ``order_cols`` and ``bucket`` set the appearance order
+    used to number peptides (see :func:`peptide_nodes`).
     """
-    samples = check_columns(groups)
-    needed = [PROTEINS, PEPTIDES, *[LFQ_PREFIX + s for s in samples]]
+    found = check_columns(groups)
+    samples = found if samples is None else samples
+    needed = [PROTEINS, PEPTIDES, *[LFQ_PREFIX + s for s in samples], *[c for c in order_cols if c != ROW_ID]]
     rows = source_rows(groups, needed).checkpoint(eager=True)
     tables = {
-        "peptide_nodes": peptide_nodes(rows),
+        "peptide_nodes": peptide_nodes(rows, order_cols, bucket),
         "experiment_peptide": experiment_peptide_edges(rows),
         "inference": inference_edges(rows),
         "quantification": quantification_edges(rows, samples),
@@ -300,6 +330,62 @@ def export_counts(spark: SparkSession, rows: DataFrame, out_root: str, schemas)
     )
 
 
+# ---------------------------------------------------------------------------- export files
+
+# Types of the protein-group columns read from export files; others stay text.
+FILE_TYPES = {ROW_ID: "long", "number_of_proteins": "int", "peptides": "int", "score": "double", "q_value": "double"}
+
+
+def read_protein_group_files(spark: SparkSession, path: str) -> list[tuple[DataFrame, list[str]]]:
+    """Protein-group export files (tab-separated, header first), one experiment per file.
+
+    The experiment id is the file name without its extension. Each header layout is read
+    on its own, with the samples its own header names; returns ``(rows, samples)`` per
+    layout. Rows carry ``_block`` and ``_row``, which give file order. Empty fields are null.
+    Fails on a file missing a required column or an LFQ column for one of its samples.
+    """
+    fields, headers = delimited_fields(spark, path, "\t", 0)
+    experiment = F.regexp_extract(F.col("_file"), r"([^/]+?)(\.[^./]*)?$", 1).alias(EXPERIMENT)
+    out = []
+    for header, names, example in header_layouts(headers):
+        missing = [c for c in (ROW_ID, PROTEINS, PEPTIDES) if c not in names]
+        if missing:
+            raise ValueError(f"{example}: header lacks required columns {missing}")
+        try:
+            samples = discover_samples(names, MARKER_PREFIX, LFQ_PREFIX)
+        except ValueError as err:
+            raise ValueError(f"{example}: {err}") from err
+
+        def typed(name):
+            value = field(name, ("",))
+            if name in FILE_TYPES:
+                return value.try_cast(FILE_TYPES[name]).alias(name)
+            if name.startswith(LFQ_PREFIX):
+                return value.try_cast("double").alias(name)
+            if name.startswith(MARKER_PREFIX):
+                return value.try_cast("int").alias(name)
+            return value
+
+        rows = fields.where(F.col("_header") == header).select(
+            experiment, *[typed(n) for n in names if n != EXPERIMENT], "_block", "_row"
+        )
+        out.append((rows, samples))
+    return out
+
+
+def protein_group_export_from_files(spark: SparkSession, path: str, out_root: str) -> DataFrame:
+    """Runs the export job on export files, numbering peptides in file order."""
+    counts = None
+    for rows, samples in read_protein_group_files(spark, path):
+        part = protein_group_export(
+            spark, rows, out_root, samples=samples, order_cols=("_block", "_row"), bucket=F.col("_o0")
+        )
+        counts = part if counts is None else counts.unionByName(part)
+    if counts is None:
+        raise ValueError(f"no protein-group export files under {path}")
+    return counts
+
+
 # ---------------------------------------------------------------------------- table readers
 
 

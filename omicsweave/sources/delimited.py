@@ -23,20 +23,15 @@ from pyspark.sql import functions as F
 from omicsweave.functions.text import MISSING_TOKENS, normalize_missing
 
 
-def read_delimited_exports(
-    spark: SparkSession,
-    path: str,
-    columns: Sequence[str],
-    sep: str = "\t",
-    preamble_lines: int = 0,
-    missing_tokens: Sequence[str] | None = MISSING_TOKENS,
-) -> DataFrame:
-    """Reads every file under ``path`` and returns ``columns`` (text) plus ``_file``.
+def delimited_fields(
+    spark: SparkSession, path: str, sep: str = "\t", preamble_lines: int = 0
+) -> tuple[DataFrame, DataFrame]:
+    """Data lines of every file under ``path`` as a map from header name to field text.
 
-    ``preamble_lines`` lines are skipped at the start of each file, the next line is its
-    header. Fields holding one of ``missing_tokens`` (and empty fields) read as null.
-    Raises before reading data rows when a file's header lacks one of ``columns`` or
-    repeats a name.
+    Returns ``(data, headers)``. ``data`` has ``_file``, ``_header`` (the file's header
+    line), ``_fields``, and ``_block`` and ``_row``, which order lines within a file (split
+    offset, then position in the split). ``headers`` has one ``(_file, _header)`` row per
+    file, null ``_header`` for a file without a header line.
     """
     lines = (
         spark.read.option("recursiveFileLookup", True)
@@ -53,29 +48,56 @@ def read_delimited_exports(
         "_line", F.when(F.col("_block") == 0, F.col("_row") - F.col("_first"))
     )
     headers = placed.where(F.col("_line") == preamble_lines).select("_file", F.col("value").alias("_header"))
-    _check_headers(headers, first.select("_file"), columns, sep)
     data = placed.where(F.col("_line").isNull() | (F.col("_line") > preamble_lines)).join(headers, "_file", "left")
     pattern = re.escape(sep)
     names = F.split("_header", pattern, -1)
     values = F.split("value", pattern, -1)
     padded = F.slice(F.concat(values, F.array_repeat(F.lit(None).cast("string"), F.size(names))), 1, F.size(names))
-    fields = data.select("_file", F.map_from_arrays(names, padded).alias("_fields"), "_row")
-    out = []
-    for name in columns:
-        value = F.col("_fields")[name]
-        out.append((normalize_missing(value, missing_tokens) if missing_tokens is not None else value).alias(name))
-    return fields.select(*out, "_file")
+    data = data.select("_file", "_header", F.map_from_arrays(names, padded).alias("_fields"), "_block", "_row")
+    return data, first.select("_file").join(headers, "_file", "left")
 
 
-def _check_headers(headers: DataFrame, all_files: DataFrame, columns: Sequence[str], sep: str) -> None:
-    """Validates each distinct header layout; only layouts and one example file each are collected."""
-    headless = all_files.join(headers, "_file", "left_anti").limit(1).collect()
-    if headless:
-        raise ValueError(f"{headless[0]['_file']}: no header line after the preamble")
+def header_layouts(headers: DataFrame, sep: str = "\t") -> list[tuple[str, list[str], str]]:
+    """The distinct header lines: ``(header line, column names, an example file)``.
+
+    Only one short line per layout reaches the driver. Raises when a file has no header
+    line or a header repeats a name.
+    """
+    out = []
     for row in headers.groupBy("_header").agg(F.min("_file").alias("example")).collect():
+        if row["_header"] is None:
+            raise ValueError(f"{row['example']}: no header line after the preamble")
         names = row["_header"].split(sep)
-        missing = [c for c in columns if c not in names]
-        if missing:
-            raise ValueError(f"{row['example']}: header lacks required columns {missing}")
         if len(set(names)) != len(names):
             raise ValueError(f"{row['example']}: header repeats a column name")
+        out.append((row["_header"], names, row["example"]))
+    return out
+
+
+def field(name: str, missing_tokens: Sequence[str] | None = MISSING_TOKENS):
+    """The text of header column ``name`` in ``_fields``; missing-value tokens read as null."""
+    value = F.col("_fields")[name]
+    return (normalize_missing(value, missing_tokens) if missing_tokens is not None else value).alias(name)
+
+
+def read_delimited_exports(
+    spark: SparkSession,
+    path: str,
+    columns: Sequence[str],
+    sep: str = "\t",
+    preamble_lines: int = 0,
+    missing_tokens: Sequence[str] | None = MISSING_TOKENS,
+) -> DataFrame:
+    """Reads every file under ``path`` and returns ``columns`` (text) plus ``_file``.
+
+    ``preamble_lines`` lines are skipped at the start of each file, the next line is its
+    header. Fields holding one of ``missing_tokens`` (and empty fields) read as null.
+    Raises before returning when a file has no header or its header lacks one of
+    ``columns`` or repeats a name.
+    """
+    fields, headers = delimited_fields(spark, path, sep, preamble_lines)
+    for _, names, example in header_layouts(headers, sep):
+        missing = [c for c in columns if c not in names]
+        if missing:
+            raise ValueError(f"{example}: header lacks required columns {missing}")
+    return fields.select(*[field(c, missing_tokens) for c in columns], "_file")

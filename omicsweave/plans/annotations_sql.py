@@ -16,7 +16,7 @@ ANNOTATION_CTES = f"""
 cleaned AS (
   SELECT source_file, alignment_id, ion_mode, average_rt_min, average_mz,
          {_clean('metabolite_name')}, {_clean('adduct_type')}, {_clean('post_curation_result')},
-         {_clean('formula')}, {_clean('inchikey')}, batch_id
+         {_clean('formula')}, {_clean('inchikey')}, batch_id, acquired_at
   FROM ms_alignments),
 features AS (
   SELECT DISTINCT ON (source_file, alignment_id) * FROM cleaned
@@ -112,3 +112,8 @@ SELECT pathway_id, count(*) AS n_metabolites,
        count(*) FILTER (WHERE metabolite_id IN (SELECT metaboliteID FROM detected)) AS n_detected
 FROM members GROUP BY pathway_id
 """
+
+DAILY_CONFIDENT_FEATURES_SQL = _WITH + """
+SELECT CAST(acquired_at AS DATE) AS acquired_day, ion_mode, count(*) AS n_features
+FROM features GROUP BY 1, 2
+"""

@@ -43,6 +43,13 @@ LFQ_PREFIX = "lfq_intensity_"
 ID_BUCKET_WIDTH = 8192
 
 OUTPUTS = ("peptide_nodes", "experiment_peptide", "inference", "quantification")
+# Schemas of the written tables; reading with them keeps experiment ids text.
+EXPORT_SCHEMAS = {
+    "peptide_nodes": "experiment_id string, peptide_id long, peptide_sequence string",
+    "experiment_peptide": "peptide_sequence string, experiment_id string",
+    "inference": "experiment_id string, uniprot_id string, peptide_sequence string",
+    "quantification": "experiment_id string, uniprot_id string, lfq_intensity double, sample_name string",
+}
 
 
 def sample_names(groups: DataFrame) -> list[str]:
@@ -50,13 +57,19 @@ def sample_names(groups: DataFrame) -> list[str]:
     return discover_samples(groups.columns, MARKER_PREFIX, LFQ_PREFIX)
 
 
-def check_columns(groups: DataFrame) -> list[str]:
-    """Checks required columns and sample headers before any row is read; returns samples."""
+def check_columns(groups: DataFrame, samples: list[str] | None = None) -> list[str]:
+    """Checks required columns and sample headers before any row is read; returns samples.
+
+    With ``samples`` given, checks that each has its LFQ column instead of reading the
+    sample list from the header.
+    """
     required = [EXPERIMENT, ROW_ID, PROTEINS, PEPTIDES]
+    if samples is not None:
+        required += [LFQ_PREFIX + s for s in samples]
     missing = [c for c in required if c not in groups.columns]
     if missing:
         raise ValueError(f"protein groups lack required columns: {', '.join(missing)}")
-    return sample_names(groups)
+    return sample_names(groups) if samples is None else list(samples)
 
 
 def source_rows(groups: DataFrame, columns) -> DataFrame:
@@ -293,8 +306,7 @@ def protein_group_export(
     once and feed all four tables. ``order_cols`` and ``bucket`` set the appearance order
     used to number peptides (see :func:`peptide_nodes`).
     """
-    found = check_columns(groups)
-    samples = found if samples is None else samples
+    samples = check_columns(groups, samples)
     needed = [PROTEINS, PEPTIDES, *[LFQ_PREFIX + s for s in samples], *[c for c in order_cols if c != ROW_ID]]
     rows = source_rows(groups, needed).checkpoint(eager=True)
     tables = {
@@ -306,10 +318,10 @@ def protein_group_export(
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for name, df in tables.items():
         df.repartition(EXPERIMENT).write.mode("overwrite").partitionBy(EXPERIMENT).parquet(f"{out_root}/{name}")
-    return export_counts(spark, rows, out_root, {name: df.schema for name, df in tables.items()})
+    return export_counts(spark, rows, out_root)
 
 
-def export_counts(spark: SparkSession, rows: DataFrame, out_root: str, schemas) -> DataFrame:
+def export_counts(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:
     """``(experiment_id, output, row_count)`` over the written tables, 0 where none was written.
 
     Tables are read back with their written schema so experiment ids stay text.
@@ -319,7 +331,7 @@ def export_counts(spark: SparkSession, rows: DataFrame, out_root: str, schemas)
     counts = None
     for name in OUTPUTS:
         part = (
-            spark.read.schema(schemas[name]).parquet(f"{out_root}/{name}")
+            spark.read.schema(EXPORT_SCHEMAS[name]).parquet(f"{out_root}/{name}")
             .groupBy(EXPERIMENT)
             .agg(F.count("*").alias("row_count"))
             .select(EXPERIMENT, F.lit(name).alias("output"), "row_count")

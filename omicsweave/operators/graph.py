@@ -76,6 +76,18 @@ def node_rows(spec: NodeSpec, rows: DataFrame, order_cols: Sequence[str]) -> Dat
     return rows.select(*cols, *[F.col(c) for c in order_cols if c not in (key_src,)])
 
 
+def node_keys(spec: NodeSpec, rows: DataFrame, on_null_key: str = "error") -> DataFrame:
+    """The key column of a node file under its stored name, one row per listing.
+
+    Enough for resolving edge endpoints: a semi-join needs no distinct keys, so the
+    first-listing aggregate of the full node load is not computed for it.
+    """
+    keys = rows.select(F.col(_key_source(spec, rows.columns)).alias(spec.key))
+    if on_null_key == "error":
+        return fail_on_null_key(keys, spec.key, spec.label)
+    return keys.where(F.col(spec.key).isNotNull())
+
+
 def fail_on_null_key(df: DataFrame, key: str, label: str) -> DataFrame:
     """Makes evaluation fail when a key is null, instead of creating a node without identity."""
     return df.withColumn(

@@ -21,6 +21,7 @@ from omicsweave.operators.graph import (
     dangling_edge_rows,
     merge_edges,
     merge_nodes,
+    node_keys,
     node_rows,
 )
 from omicsweave.sources.graph_store import GraphStore
@@ -98,12 +99,15 @@ def load_graph(
     edge_specs: Sequence[EdgeSpec],
     files: Mapping[str, FileRows],
 ) -> dict[str, DataFrame]:
-    """Lazily loaded graph: node tables by label, edge tables by edge spec name."""
+    """Lazily loaded graph: node tables by label, edge tables by edge spec name.
+
+    Edges are resolved against the node files' key columns directly.
+    """
     by_label = {s.label: s for s in node_specs}
-    nodes = {s.label: load_nodes(s, files[s.label]) for s in node_specs}
-    graph: dict[str, DataFrame] = dict(nodes)
+    graph: dict[str, DataFrame] = {s.label: load_nodes(s, files[s.label]) for s in node_specs}
+    keys = {s.label: node_keys(s, files[s.label].rows) for s in node_specs}
     for spec in edge_specs:
-        graph[spec.name] = load_edges(spec, files[spec.name], nodes, by_label)
+        graph[spec.name] = load_edges(spec, files[spec.name], keys, by_label)
     return graph
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omicsweave.operators.graph import EdgeSpec, NodeSpec
+from omicsweave.operators.graph import EdgeSpec, NodeSpec, node_keys
 from omicsweave.plans.graph_load import (
     DROPPED,
     FileRows,
@@ -90,8 +90,8 @@ def protein_nodes(files: dict[str, FileRows]) -> DataFrame:
 
 
 def _edge_table(spec: EdgeSpec, files: dict[str, FileRows]) -> DataFrame:
-    nodes = {label: load_nodes(NODE_BY_LABEL[label], files[label]) for label in (spec.src_label, spec.dst_label)}
-    return load_edges(spec, files[spec.name], nodes, NODE_BY_LABEL)
+    keys = {label: node_keys(NODE_BY_LABEL[label], files[label].rows) for label in (spec.src_label, spec.dst_label)}
+    return load_edges(spec, files[spec.name], keys, NODE_BY_LABEL)
 
 
 def contains_edges(files: dict[str, FileRows]) -> DataFrame:
@@ -108,7 +108,7 @@ def catalyzes_edges(files: dict[str, FileRows]) -> DataFrame:
 
 def dropped_edge_rows(files: dict[str, FileRows]) -> DataFrame:
     """Edge-file rows with a null or unknown endpoint, flagged per side."""
-    nodes = {s.label: load_nodes(s, files[s.label]) for s in NODE_SPECS}
+    nodes = {s.label: node_keys(s, files[s.label].rows) for s in NODE_SPECS}
     out = None
     for spec in EDGE_SPECS:
         part = dropped_rows(spec, files[spec.name], nodes, NODE_BY_LABEL, LINE)
@@ -262,8 +262,8 @@ def reaction_role_conflicts(files: dict[str, FileRows]) -> DataFrame:
     """Counted (reaction, metabolite) pairs listed with two or more distinct roles, and the kept role."""
     from omicsweave.operators.graph import counted_edge_rows
 
-    reactions = load_nodes(REACTION, files["Reaction"])
-    metabolites = load_nodes(METABOLITE, files["Metabolite"])
+    reactions = node_keys(REACTION, files["Reaction"].rows)
+    metabolites = node_keys(METABOLITE, files["Metabolite"].rows)
     counted = counted_edge_rows(
         files["CONTAINS"].rows.select("reaction_id", "metabolite_id", "role", LINE),
         "reaction_id",

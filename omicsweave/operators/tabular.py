@@ -68,8 +68,12 @@ def unpivot_samples(
     """
     if not samples:
         return df.select(*ids, F.lit(None).cast("string").alias(name_col), F.lit(None).cast("double").alias(value_col)).limit(0)
-    wide = df.select(*ids, *[F.col(f"`{value_prefix}{s}`").cast("double").alias(s) for s in samples])
-    return wide.unpivot(list(ids), list(samples), name_col, value_col)
+    # Internal names keep header text (dots, spaces) out of column resolution.
+    safe = [f"_s{i}" for i in range(len(samples))]
+    wide = df.select(*ids, *[F.col(f"`{value_prefix}{s}`").cast("double").alias(n) for s, n in zip(samples, safe)])
+    long = wide.unpivot(list(ids), safe, "_sample", value_col)
+    names = F.create_map(*[F.lit(x) for pair in zip(safe, samples) for x in pair])
+    return long.select(*ids, names[F.col("_sample")].alias(name_col), value_col)
 
 
 def first_row_per_key(

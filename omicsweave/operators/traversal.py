@@ -66,6 +66,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     ``(vertex, component)`` for every vertex of ``edges``, ``component`` being the
     smallest vertex id of its component.
     """
+    edges = _cut(edges.select("a", "b"))
     pairs = edges.select(
         F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
     ).where(F.col("hi") != F.col("lo")).distinct()

@@ -38,7 +38,8 @@ def metabolite_reachability(graph: dict[str, DataFrame], seeds: Sequence[str]) -
     nodes are ignored; currency metabolites are never reached or expanded unless seeds.
     """
     spark = graph["CONTAINS"].sparkSession
-    contains = graph["CONTAINS"]
+    # Computed once and reused by the currency count and every round.
+    contains = graph["CONTAINS"].select("reaction_id", "metabolite_id", "role").checkpoint(eager=True)
     wanted = spark.createDataFrame([(s,) for s in seeds], "vertex string")
     seed_nodes = wanted.join(
         graph["Metabolite"].select(F.col("metaboliteID").alias("vertex")), "vertex", "left_semi"
@@ -57,8 +58,8 @@ def reaction_network_components(graph: dict[str, DataFrame]) -> DataFrame:
     Vertices are the reaction and metabolite ids of the remaining contains edges;
     ``component_id`` is the smallest id (binary text order) in the component.
     """
-    contains = graph["CONTAINS"].select("reaction_id", "metabolite_id")
-    kept = contains.join(currency_metabolites(graph["CONTAINS"]), "metabolite_id", "left_anti")
+    contains = graph["CONTAINS"].select("reaction_id", "metabolite_id").checkpoint(eager=True)
+    kept = contains.join(currency_metabolites(contains), "metabolite_id", "left_anti")
     labels = connected_components(kept.select(F.col("reaction_id").alias("a"), F.col("metabolite_id").alias("b")))
     sizes = labels.groupBy("component").agg(F.count("*").cast("long").alias("component_size"))
     return labels.join(sizes, "component").select(

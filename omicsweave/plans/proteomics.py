@@ -306,6 +306,19 @@ def protein_group_export(
     once and feed all four tables. ``order_cols`` and ``bucket`` set the appearance order
     used to number peptides (see :func:`peptide_nodes`).
     """
+    experiments = write_export_tables(spark, groups, out_root, samples, order_cols, bucket)
+    return export_counts(spark, experiments, out_root)
+
+
+def write_export_tables(
+    spark: SparkSession,
+    groups: DataFrame,
+    out_root: str,
+    samples: list[str] | None = None,
+    order_cols=(ROW_ID,),
+    bucket: Column | None = None,
+) -> DataFrame:
+    """Writes the four tables of the experiments in ``groups``; returns those experiment ids."""
     samples = check_columns(groups, samples)
     needed = [PROTEINS, PEPTIDES, *[LFQ_PREFIX + s for s in samples], *[c for c in order_cols if c != ROW_ID]]
     rows = source_rows(groups, needed).checkpoint(eager=True)
@@ -318,15 +331,17 @@ def protein_group_export(
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for name, df in tables.items():
         df.repartition(EXPERIMENT).write.mode("overwrite").partitionBy(EXPERIMENT).parquet(f"{out_root}/{name}")
-    return export_counts(spark, rows, out_root)
+    return rows.select(EXPERIMENT).distinct()
 
 
-def export_counts(spark: SparkSession, rows: DataFrame, out_root: str) -> DataFrame:
+def export_counts(spark: SparkSession, experiments: DataFrame, out_root: str) -> DataFrame:
     """``(experiment_id, output, row_count)`` over the written tables, 0 where none was written.
 
-    Tables are read back with their written schema so experiment ids stay text.
+    ``experiments`` holds the experiment ids to report. Tables are read back with their
+    written schema so experiment ids stay text; call this once after all writes, since a
+    plan reading the same folder twice may reuse the first listing.
     """
-    experiments = rows.select(EXPERIMENT).distinct()
+    experiments = experiments.select(EXPERIMENT).distinct()
     grid = experiments.select(EXPERIMENT, F.explode(F.array(*[F.lit(o) for o in OUTPUTS])).alias("output"))
     counts = None
     for name in OUTPUTS:
@@ -386,16 +401,19 @@ def read_protein_group_files(spark: SparkSession, path: str) -> list[tuple[DataF
 
 
 def protein_group_export_from_files(spark: SparkSession, path: str, out_root: str) -> DataFrame:
-    """Runs the export job on export files, numbering peptides in file order."""
-    counts = None
+    """Runs the export job on export files, numbering peptides in file order.
+
+    Each header layout is written on its own; rows written are counted once at the end.
+    """
+    experiments = None
     for rows, samples in read_protein_group_files(spark, path):
-        part = protein_group_export(
+        written = write_export_tables(
             spark, rows, out_root, samples=samples, order_cols=("_block", "_row"), bucket=F.col("_o0")
-        )
-        counts = part if counts is None else counts.unionByName(part)
-    if counts is None:
+        ).checkpoint(eager=True)
+        experiments = written if experiments is None else experiments.unionByName(written)
+    if experiments is None:
         raise ValueError(f"no protein-group export files under {path}")
-    return counts
+    return export_counts(spark, experiments, out_root)
 
 
 # ---------------------------------------------------------------------------- table readers

@@ -183,5 +183,13 @@ def union_tagged(frames: Sequence[tuple[DataFrame, str]], tag_col: str) -> DataF
 
 
 def dedupe_copies(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key for tables whose rows with equal keys are exact copies."""
-    return df.dropDuplicates(list(keys))
+    """One row per key for tables whose rows with equal keys are exact copies.
+
+    Because copies agree on every column, ``distinct`` over the (already pruned) columns
+    removes them: a hash aggregate with map-side combining and no aggregate buffers,
+    where a per-key ``first`` would force sort-based aggregation of the wide rows.
+    """
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"dedupe keys {missing} are not among the columns")
+    return df.distinct()

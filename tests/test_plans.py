@@ -47,7 +47,9 @@ def test_no_python_in_the_plan(spark, name):
 @pytest.mark.parametrize("name", ["inference_edges", "quantification_edges"])
 def test_multiset_outputs_shuffle_once_for_the_dedupe(spark, name):
     plan = plan_of(QUERIES[name](spark, table_dir("sf0.01")))
-    assert len(re.findall(r"hashpartitioning\(experiment_id#\d+, id#\d+", plan)) == 1
+    partitioning = re.findall(r"hashpartitioning\(([^)]*)\)", plan)
+    assert len(partitioning) == 1
+    assert re.search(r"\bexperiment_id#", partitioning[0]) and re.search(r"\bid#", partitioning[0])
     assert len(re.findall(r"\+- Exchange", plan)) == 1
     read_schema = re.search(r"ReadSchema: (struct<.*>)", plan).group(1)
     assert "fasta_headers" not in read_schema and "protein_names" not in read_schema

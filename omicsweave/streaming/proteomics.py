@@ -4,7 +4,7 @@ Rows arrive in any order, and re-delivered rows (same ``experiment_id`` and ``id
 come in later micro-batches. Each micro-batch:
 
 1. drops rows already stored (within the batch, then against earlier batches of the
-   experiments it touches, read with partition pruning);
+   experiments it touches, found with a semi-join rather than a list on the driver);
 2. appends the new source rows to the source table in a folder named by batch id
    (rewritten whole if the batch is replayed);
 3. recomputes the four export tables of just the touched experiments from their stored
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from omicsweave.operators.tabular import dedupe_copies
 from omicsweave.plans import proteomics as pg
 
 
@@ -36,18 +37,18 @@ def start_export_stream(
     store = f"{root}/source"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*needed).dropDuplicates([pg.EXPERIMENT, pg.ROW_ID]).checkpoint(eager=True)
-        touched = [r[0] for r in rows.select(pg.EXPERIMENT).distinct().collect()]
-        if not touched:
+        rows = dedupe_copies(batch.select(*needed), [pg.EXPERIMENT, pg.ROW_ID]).checkpoint(eager=True)
+        if rows.isEmpty():
             return
+        touched = rows.select(pg.EXPERIMENT).distinct()
         earlier = _stored(spark, store, schema, needed, batch_id)
         if earlier is not None:
-            known = earlier.where(F.col(pg.EXPERIMENT).isin(touched)).select(pg.EXPERIMENT, pg.ROW_ID)
+            known = earlier.join(touched, pg.EXPERIMENT, "left_semi").select(pg.EXPERIMENT, pg.ROW_ID)
             rows = rows.join(known, [pg.EXPERIMENT, pg.ROW_ID], "left_anti")
         rows.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}")
         current = _stored(spark, store, schema, needed, batch_id + 1)
-        affected = current.where(F.col(pg.EXPERIMENT).isin(touched))
-        pg.protein_group_export(spark, affected, f"{root}/export", samples=samples)
+        affected = current.join(touched, pg.EXPERIMENT, "left_semi")
+        pg.write_export_tables(spark, affected, f"{root}/export", samples=samples)
 
     stream = spark.readStream.schema(schema).parquet(source)
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

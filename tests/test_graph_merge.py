@@ -107,3 +107,36 @@ def test_paths_and_counts_on_a_small_graph(spark):
     assert sorted(map(tuple, rg.orphan_reactions(graph).collect())) == [("R3", 0)]
     hubs = [tuple(r) for r in rg.hub_metabolites_top(graph, top=1).collect()]
     assert hubs == [(1, "M2", "glucose", 2)]
+
+
+def test_lookup_and_fixed_length_paths(spark):
+    from omicsweave.operators.graph import Hop, lookup_nodes, match_path
+
+    files = _files(
+        spark,
+        METABOLITES,
+        [*REACTIONS, ("R2", "r2", 2)],
+        [*CONTAINS, ("R2", "M2", "reactant", 8)],
+        pathways=[("P1", "glycolysis", 1)],
+        includes=[("P1", "R1", 1), ("P1", "R2", 2)],
+    )
+    graph = rg.reaction_graph(files)
+    names = spark.createDataFrame([("glucose",), ("nothing",)], "name string")
+    assert [r["metaboliteID"] for r in lookup_nodes(graph["Metabolite"], "name", names).collect()] == ["M2"]
+    assert [r["reactionID"] for r in lookup_nodes(graph["Reaction"], "reactionID", ["R2"]).collect()] == ["R2"]
+    start = graph["Pathway"].select(graph["Pathway"]["pathwayID"].alias("pathway_id"))
+    paths = match_path(
+        start,
+        "pathway_id",
+        [Hop(graph["INCLUDES"], "pathway_id", "reaction_id"), Hop(graph["CONTAINS"], "reaction_id", "metabolite_id")],
+    )
+    assert sorted(map(tuple, paths.collect())) == [("P1", "R1", "M1"), ("P1", "R1", "M2"), ("P1", "R2", "M2")]
+
+
+def test_union_tagged_fills_missing_columns(spark):
+    from omicsweave.operators.tabular import union_tagged
+
+    a = spark.createDataFrame([(1, "x")], "ID long, Name string")
+    b = spark.createDataFrame([(1, 2.5)], "ID long, PrecursorMz double")
+    got = sorted(map(tuple, union_tagged([(a, "Positive"), (b, "Negative")], "ion_mode").collect()), key=str)
+    assert got == [(1, "x", "Positive", None), (1, None, "Negative", 2.5)]

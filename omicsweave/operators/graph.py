@@ -225,8 +225,10 @@ def match_path(start: DataFrame, start_col: str, hops: Sequence[Hop]) -> DataFra
     """
     out = start.select(start_col)
     current = start_col
+    columns = [start_col]
     for hop in hops:
         step = hop.edges.select(F.col(hop.from_col).alias(current), F.col(hop.to_col).alias(hop.to_col))
         out = out.join(step, current, "inner")
         current = hop.to_col
-    return out
+        columns.append(current)
+    return out.select(*columns)

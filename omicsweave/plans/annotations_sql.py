@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over the input tables registered as views) for annotations and libraries."""
+"""SQL restatements (DuckDB, over the input tables registered as views) for annotations and libraries."""
 
 from omicsweave.functions.text import MISSING_TOKENS
 from omicsweave.plans.reaction_graph_sql import GRAPH_CTES

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over the input tables registered as views) for protein-group tables.
+"""SQL restatements (DuckDB, over the input tables registered as views) for protein-group tables.
 
 The sample list is the one the protein-group table carries (its ``peptides_<sample>`` headers).
 """

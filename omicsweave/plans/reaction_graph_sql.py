@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB, over the input tables registered as views) for the reaction graph.
+"""SQL restatements (DuckDB, over the input tables registered as views) for the reaction graph.
 
 Each statement restates a query's result plainly, row for row, so tests can compare the
 Spark jobs against an independent formulation.

@@ -1,4 +1,4 @@
-"""Each query against its reference SQL in DuckDB, on the regular and the odd tables."""
+"""Each query against its SQL restatement in DuckDB, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -74,7 +74,7 @@ def _duck(folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_query_matches_reference_sql(spark, name, folder):
+def test_query_matches_its_sql_restatement(spark, name, folder):
     run, sql = CASES[name]
     result = run(spark, table_dir(folder))
     rel = _duck(folder).sql(sql)

@@ -9,7 +9,7 @@ resolved against the stored nodes, then the rows that created no edge.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -37,6 +37,28 @@ class FileRows:
     order_cols: tuple[str, ...]
 
 
+class LazyTables(Mapping):
+    """Named DataFrames built on first access and kept.
+
+    A query that touches two tables of a graph then only reads and plans those two.
+    """
+
+    def __init__(self, builders: Mapping[str, Callable[[], object]]):
+        self._builders = dict(builders)
+        self._built: dict[str, object] = {}
+
+    def __getitem__(self, name: str):
+        if name not in self._built:
+            self._built[name] = self._builders[name]()
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._builders)
+
+    def __len__(self) -> int:
+        return len(self._builders)
+
+
 def load_nodes(spec: NodeSpec, source: FileRows, existing: DataFrame | None = None) -> DataFrame:
     prepared = node_rows(spec, source.rows, source.order_cols)
     props = [name for name, _ in spec.props]
@@ -98,17 +120,19 @@ def load_graph(
     node_specs: Sequence[NodeSpec],
     edge_specs: Sequence[EdgeSpec],
     files: Mapping[str, FileRows],
-) -> dict[str, DataFrame]:
+) -> Mapping[str, DataFrame]:
     """Lazily loaded graph: node tables by label, edge tables by edge spec name.
 
     Edges are resolved against the node files' key columns directly.
     """
     by_label = {s.label: s for s in node_specs}
-    graph: dict[str, DataFrame] = {s.label: load_nodes(s, files[s.label]) for s in node_specs}
-    keys = {s.label: node_keys(s, files[s.label].rows) for s in node_specs}
+    keys = LazyTables({s.label: (lambda s=s: node_keys(s, files[s.label].rows)) for s in node_specs})
+    builders: dict[str, Callable[[], DataFrame]] = {
+        s.label: (lambda s=s: load_nodes(s, files[s.label])) for s in node_specs
+    }
     for spec in edge_specs:
-        graph[spec.name] = load_edges(spec, files[spec.name], keys, by_label)
-    return graph
+        builders[spec.name] = lambda spec=spec: load_edges(spec, files[spec.name], keys, by_label)
+    return LazyTables(builders)
 
 
 def check_node_keys(node_specs: Sequence[NodeSpec], files: Mapping[str, FileRows]) -> None:

@@ -15,6 +15,7 @@ from omicsweave.operators.graph import EdgeSpec, NodeSpec, node_keys
 from omicsweave.plans.graph_load import (
     DROPPED,
     FileRows,
+    LazyTables,
     dropped_rows,
     load_edges,
     load_graph,
@@ -59,10 +60,12 @@ FILE_TABLES = {
 LINE = "line_no"
 
 
-def read_reaction_files(spark: SparkSession, data_dir: str, names=None) -> dict[str, FileRows]:
-    """The reaction graph files as text columns plus ``line_no`` (file order)."""
+def read_reaction_files(spark: SparkSession, data_dir: str, names=None) -> LazyTables:
+    """The reaction graph files as text columns plus ``line_no`` (file order), read on first use."""
     wanted = names or FILE_TABLES.keys()
-    return {name: FileRows(read_table(spark, data_dir, FILE_TABLES[name]), (LINE,)) for name in wanted}
+    return LazyTables(
+        {name: (lambda name=name: FileRows(read_table(spark, data_dir, FILE_TABLES[name]), (LINE,))) for name in wanted}
+    )
 
 
 def reaction_graph(files: dict[str, FileRows]) -> dict[str, DataFrame]:
@@ -167,7 +170,7 @@ def merge_delivery(spark: SparkSession, store_root: str, files: dict[str, FileRo
     return store
 
 
-def export_graph_csv(graph: dict[str, DataFrame], folder: str) -> dict[str, str]:
+def export_graph_csv(graph, folder: str) -> dict[str, str]:
     """Writes every node and edge table as a headered CSV folder for graph import.
 
     Quotes are doubled, blanks kept, and null is written apart from the empty string, so

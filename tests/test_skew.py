@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
 from collections import defaultdict
 
@@ -83,6 +85,11 @@ def test_hub_metabolite_results_match_brute_force(skewed_session):
     for r, m in first:
         want[m][0].add(r)
         want[m][1].update(by_reaction[r])
-    got = {r["metabolite_id"]: (r["n_reactions"], r["n_pathways"]) for r in rg.metabolite_pathway_counts(graph).collect()}
+    counts = rg.metabolite_pathway_counts(graph)
+    got = {r["metabolite_id"]: (r["n_reactions"], r["n_pathways"]) for r in counts.collect()}
     assert got == {m: (len(rs), len(ps)) for m, (rs, ps) in want.items()}
     assert got["HUB"][0] == 2000
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        counts.explain()
+    assert "skew=true" in out.getvalue()

@@ -85,6 +85,10 @@ def test_reload_changes_nothing_and_batches_merge_like_one_load(spark):
     second = _files(spark, METABOLITES[1:], REACTIONS, CONTAINS[2:])
     rg.merge_delivery(spark, split_root, first)
     merged = rg.merge_delivery(spark, split_root, second)
+    tables = ("Metabolite", "Reaction", "Pathway", "Protein", "CONTAINS", "DROPPED")
+    snapshots = {t: merged.latest_path(t) for t in tables}
+    rg.merge_delivery(spark, split_root, second)
+    assert {t: merged.latest_path(t) for t in tables} == snapshots
     one_shot = GraphStore(spark, root)
     for table in ("Metabolite", "Reaction", "CONTAINS"):
         assert sorted(map(tuple, merged.read(table).collect()), key=str) == sorted(

@@ -13,10 +13,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from omicsweave.session import cut_lineage
+
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialises ``df`` in the checkpoint folder and cuts its lineage."""
-    return df.checkpoint(eager=True)
+    return cut_lineage(df)
 
 
 def bipartite_reachability(

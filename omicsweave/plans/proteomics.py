@@ -29,7 +29,7 @@ from omicsweave.operators.tabular import (
     split_explode,
     unpivot_samples,
 )
-from omicsweave.session import work_dir
+from omicsweave.session import cut_lineage, work_dir
 from omicsweave.sources.delimited import delimited_fields, field, header_layouts
 from omicsweave.sources.tables import read_table
 
@@ -321,7 +321,7 @@ def write_export_tables(
     """Writes the four tables of the experiments in ``groups``; returns those experiment ids."""
     samples = check_columns(groups, samples)
     needed = [PROTEINS, PEPTIDES, *[LFQ_PREFIX + s for s in samples], *[c for c in order_cols if c != ROW_ID]]
-    rows = source_rows(groups, needed).checkpoint(eager=True)
+    rows = cut_lineage(source_rows(groups, needed))
     tables = {
         "peptide_nodes": peptide_nodes(rows, order_cols, bucket),
         "experiment_peptide": experiment_peptide_edges(rows),
@@ -407,9 +407,11 @@ def protein_group_export_from_files(spark: SparkSession, path: str, out_root: st
     """
     experiments = None
     for rows, samples in read_protein_group_files(spark, path):
-        written = write_export_tables(
-            spark, rows, out_root, samples=samples, order_cols=("_block", "_row"), bucket=F.col("_o0")
-        ).checkpoint(eager=True)
+        written = cut_lineage(
+            write_export_tables(
+                spark, rows, out_root, samples=samples, order_cols=("_block", "_row"), bucket=F.col("_o0")
+            )
+        )
         experiments = written if experiments is None else experiments.unionByName(written)
     if experiments is None:
         raise ValueError(f"no protein-group export files under {path}")

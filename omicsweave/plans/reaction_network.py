@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from omicsweave.operators.traversal import bipartite_reachability, connected_components
 from omicsweave.plans import reaction_graph as rg
+from omicsweave.session import cut_lineage
 
 CURRENCY_SHARE_PERCENT = 1
 # Seed metabolites of the registered example run of the reachability job.
@@ -39,7 +40,7 @@ def metabolite_reachability(graph: dict[str, DataFrame], seeds: Sequence[str]) -
     """
     spark = graph["CONTAINS"].sparkSession
     # Computed once and reused by the currency count and every round.
-    contains = graph["CONTAINS"].select("reaction_id", "metabolite_id", "role").checkpoint(eager=True)
+    contains = cut_lineage(graph["CONTAINS"].select("reaction_id", "metabolite_id", "role"))
     wanted = spark.createDataFrame([(s,) for s in seeds], "vertex string")
     seed_nodes = wanted.join(
         graph["Metabolite"].select(F.col("metaboliteID").alias("vertex")), "vertex", "left_semi"
@@ -58,7 +59,7 @@ def reaction_network_components(graph: dict[str, DataFrame]) -> DataFrame:
     Vertices are the reaction and metabolite ids of the remaining contains edges;
     ``component_id`` is the smallest id (binary text order) in the component.
     """
-    contains = graph["CONTAINS"].select("reaction_id", "metabolite_id").checkpoint(eager=True)
+    contains = cut_lineage(graph["CONTAINS"].select("reaction_id", "metabolite_id"))
     kept = contains.join(currency_metabolites(contains), "metabolite_id", "left_anti")
     labels = connected_components(kept.select(F.col("reaction_id").alias("a"), F.col("metabolite_id").alias("b")))
     sizes = labels.groupBy("component").agg(F.count("*").cast("long").alias("component_size"))

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from omicsweave.operators.graph import counted_edge_rows, dangling_edge_rows
 from omicsweave.operators.tabular import first_row_per_key
+from omicsweave.session import cut_lineage
 
 PAIR = ["reaction_id", "metabolite_id"]
 
@@ -32,8 +33,8 @@ def start_contains_merge_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Streams ``reaction_id, metabolite_id, role, line_no`` rows into the edge log at ``sink``."""
-    reaction_ids = reactions.select("reactionID").distinct().checkpoint(eager=True)
-    metabolite_ids = metabolites.select("metaboliteID").distinct().checkpoint(eager=True)
+    reaction_ids = cut_lineage(reactions.select("reactionID").distinct())
+    metabolite_ids = cut_lineage(metabolites.select("metaboliteID").distinct())
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*PAIR, "role", "line_no")

@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 
 from omicsweave.operators.tabular import dedupe_copies
 from omicsweave.plans import proteomics as pg
+from omicsweave.session import cut_lineage
 
 
 def start_export_stream(
@@ -37,7 +38,7 @@ def start_export_stream(
     store = f"{root}/source"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = dedupe_copies(batch.select(*needed), [pg.EXPERIMENT, pg.ROW_ID]).checkpoint(eager=True)
+        rows = cut_lineage(dedupe_copies(batch.select(*needed), [pg.EXPERIMENT, pg.ROW_ID]))
         if rows.isEmpty():
             return
         touched = rows.select(pg.EXPERIMENT).distinct()

@@ -41,7 +41,13 @@ class NodeSpec:
 
 @dataclass(frozen=True)
 class EdgeSpec:
-    """How one relationship type is loaded: endpoint columns of the file and their labels."""
+    """How one relationship type is loaded: endpoint columns of the file and their labels.
+
+    An edge is identified by its endpoints; ``extra_key`` names properties that are part
+    of the identity too (for example a role, to keep both the reactant and the product
+    edge of a metabolite on both sides of a reaction). Other ``props`` come from the
+    first listing.
+    """
 
     name: str
     rel_type: str
@@ -54,7 +60,11 @@ class EdgeSpec:
 
     @property
     def columns(self) -> list[str]:
-        return [self.src_col, self.dst_col, *self.props]
+        return [self.src_col, self.dst_col, *self.extra_key, *[p for p in self.props if p not in self.extra_key]]
+
+    @property
+    def identity(self) -> list[str]:
+        return [self.src_col, self.dst_col, *self.extra_key]
 
 
 def _key_source(spec: NodeSpec, columns: Sequence[str]) -> str:
@@ -157,21 +167,24 @@ def merge_edges(
     dst_nodes: DataFrame,
     dst_key: str,
     existing: DataFrame | None = None,
+    extra_key: Sequence[str] = (),
 ) -> DataFrame:
-    """Insert-if-absent load of edges keyed by ``(src_col, dst_col)``.
+    """Insert-if-absent load of edges keyed by ``(src_col, dst_col, *extra_key)``.
 
-    Properties are not part of the identity: the pair's first counted row in
-    ``order_cols`` order sets them. With ``existing``, present pairs are kept unchanged.
+    Other properties are not part of the identity: the edge's first counted row in
+    ``order_cols`` order sets them. With ``existing``, present edges are kept unchanged.
     """
+    identity = [src_col, dst_col, *extra_key]
+    others = [p for p in props if p not in extra_key]
     counted = counted_edge_rows(rows, src_col, dst_col, src_nodes, src_key, dst_nodes, dst_key)
-    if props:
-        edges = first_row_per_key(counted, [src_col, dst_col], order_cols, props)
+    if others:
+        edges = first_row_per_key(counted, identity, order_cols, others)
     else:
-        edges = counted.select(src_col, dst_col).distinct()
+        edges = counted.select(*identity).distinct()
     if existing is None:
         return edges
-    new = edges.join(existing.select(src_col, dst_col), [src_col, dst_col], "left_anti")
-    return existing.select(src_col, dst_col, *props).unionByName(new)
+    new = edges.join(existing.select(*identity), identity, "left_anti")
+    return existing.select(*identity, *others).unionByName(new)
 
 
 def dangling_edge_rows(

@@ -84,6 +84,7 @@ def load_edges(
         nodes[spec.dst_label],
         node_specs[spec.dst_label].key,
         existing=existing,
+        extra_key=spec.extra_key,
     )
 
 
@@ -184,7 +185,7 @@ def merge_into_store(
         if existing is None:
             store.write(spec.name, merged)
         else:
-            added = merged.join(existing.select(spec.src_col, spec.dst_col), [spec.src_col, spec.dst_col], "left_anti")
+            added = merged.join(existing.select(*spec.identity), spec.identity, "left_anti")
             store.merge(spec.name, merged, added)
     if line_col is None:
         return

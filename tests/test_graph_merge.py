@@ -144,3 +144,14 @@ def test_union_tagged_fills_missing_columns(spark):
     b = spark.createDataFrame([(1, 2.5)], "ID long, PrecursorMz double")
     got = sorted(map(tuple, union_tagged([(a, "Positive"), (b, "Negative")], "ion_mode").collect()), key=str)
     assert got == [(1, "x", "Positive", None), (1, None, "Negative", 2.5)]
+
+
+def test_edge_identity_can_include_a_property(spark):
+    from omicsweave.operators.graph import EdgeSpec
+    from omicsweave.plans.graph_load import load_edges
+
+    files = _files(spark, METABOLITES, REACTIONS, CONTAINS)
+    by_role = EdgeSpec("CONTAINS", "CONTAINS", "Reaction", "reaction_id", "Metabolite", "metabolite_id", ("role",), ("role",))
+    nodes = {"Reaction": rg.reaction_nodes(files), "Metabolite": rg.metabolite_nodes(files)}
+    got = sorted(map(tuple, load_edges(by_role, files["CONTAINS"], nodes, rg.NODE_BY_LABEL).collect()), key=str)
+    assert got == [("R1", "M1", "product"), ("R1", "M1", "reactant"), ("R1", "M2", "Product"), ("R1", "M2", "product")]

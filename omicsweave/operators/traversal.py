@@ -78,11 +78,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         # Large star: every edge (hi, lo) is redirected to the smallest neighbour of lo.
         smallest = current.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
-        large = (
-            current.join(smallest, "lo", "left")
-            .select("hi", F.coalesce("m", "lo").alias("lo"))
-            .distinct()
-        )
+        # Repeated pairs are harmless here: small star ends with a distinct.
+        large = current.join(smallest, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
         # Small star: a vertex and its smaller neighbours all attach to the smallest of them.
         smallest = large.groupBy("hi").agg(F.min("lo").alias("m"))
         attached = large.join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))

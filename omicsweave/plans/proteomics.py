@@ -18,6 +18,9 @@ Design notes for large exports:
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,17 +302,28 @@ def protein_group_export(
 ) -> DataFrame:
     """Writes the four graph-import tables per experiment and reports rows written.
 
-    Tables go to ``<out_root>/<output>/experiment_id=<id>/``, overwriting only the
-    experiments present (dynamic partition overwrite), so a rerun or restart replaces an
-    experiment's outputs instead of duplicating them. Columns and sample headers are
-    checked before any row is read; the pruned, deduplicated source rows are checkpointed
-    once and feed all four tables. ``order_cols`` and ``bucket`` set the appearance order
-    used to number peptides (see :func:`peptide_nodes`).
+    Output is append-only: each run writes its rows under a new run id and then records,
+    in a small manifest, which run holds each experiment's current tables. Readers
+    (:func:`read_export_table`) keep only that run, so a rerun or restart replaces an
+    experiment's outputs instead of duplicating them, an interrupted run stays invisible,
+    and nothing written earlier is deleted. Columns and sample headers are checked before
+    any row is read; the pruned, deduplicated source rows are checkpointed once and feed
+    all four tables. ``order_cols`` and ``bucket`` set the appearance order used to
+    number peptides (see :func:`peptide_nodes`).
     """
     experiments = write_export_tables(spark, groups, out_root, samples, order_cols, bucket)
     return export_counts(spark, experiments, out_root)
 
 
+RUN = "run"
+MANIFEST = "_runs"
+
+
+def new_run_id() -> str:
+    """A run id that sorts after every earlier one."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
 def write_export_tables(
     spark: SparkSession,
     groups: DataFrame,
@@ -318,35 +332,59 @@ def write_export_tables(
     order_cols=(ROW_ID,),
     bucket: Column | None = None,
 ) -> DataFrame:
-    """Writes the four tables of the experiments in ``groups``; returns those experiment ids."""
+    """Writes the four tables of the experiments in ``groups`` under a new run id.
+
+    The manifest entries for those experiments are appended last, which makes the run
+    current. Returns the experiment ids written.
+    """
     samples = check_columns(groups, samples)
     needed = [PROTEINS, PEPTIDES, *[LFQ_PREFIX + s for s in samples], *[c for c in order_cols if c != ROW_ID]]
     rows = cut_lineage(source_rows(groups, needed))
+    run = new_run_id()
     tables = {
         "peptide_nodes": peptide_nodes(rows, order_cols, bucket),
         "experiment_peptide": experiment_peptide_edges(rows),
         "inference": inference_edges(rows),
         "quantification": quantification_edges(rows, samples),
     }
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for name, df in tables.items():
-        df.repartition(EXPERIMENT).write.mode("overwrite").partitionBy(EXPERIMENT).parquet(f"{out_root}/{name}")
-    return rows.select(EXPERIMENT).distinct()
+        (
+            df.withColumn(RUN, F.lit(run))
+            .repartition(EXPERIMENT)
+            .write.mode("append")
+            .partitionBy(EXPERIMENT, RUN)
+            .parquet(f"{out_root}/{name}")
+        )
+    experiments = rows.select(EXPERIMENT).distinct()
+    experiments.withColumn(RUN, F.lit(run)).write.mode("append").parquet(f"{out_root}/{MANIFEST}")
+    return experiments
+
+
+def current_runs(spark: SparkSession, out_root: str) -> DataFrame:
+    """The run holding each experiment's current tables: the latest one in the manifest."""
+    manifest = spark.read.schema(f"{EXPERIMENT} string, {RUN} string").parquet(f"{out_root}/{MANIFEST}")
+    return manifest.groupBy(EXPERIMENT).agg(F.max(RUN).alias(RUN))
+
+
+def read_export_table(spark: SparkSession, out_root: str, name: str) -> DataFrame:
+    """One export table with only each experiment's current run, in its written columns."""
+    rows = spark.read.schema(f"{EXPORT_SCHEMAS[name]}, {RUN} string").parquet(f"{out_root}/{name}")
+    current = rows.join(current_runs(spark, out_root), [EXPERIMENT, RUN], "left_semi")
+    return current.select(*[c.strip().split(" ")[0] for c in EXPORT_SCHEMAS[name].split(",")])
 
 
 def export_counts(spark: SparkSession, experiments: DataFrame, out_root: str) -> DataFrame:
-    """``(experiment_id, output, row_count)`` over the written tables, 0 where none was written.
+    """``(experiment_id, output, row_count)`` over the current tables, 0 where none was written.
 
-    ``experiments`` holds the experiment ids to report. Tables are read back with their
-    written schema so experiment ids stay text; call this once after all writes, since a
-    plan reading the same folder twice may reuse the first listing.
+    ``experiments`` holds the experiment ids to report. Call this once after all writes,
+    since a plan reading the same folder twice may reuse the first listing.
     """
     experiments = experiments.select(EXPERIMENT).distinct()
     grid = experiments.select(EXPERIMENT, F.explode(F.array(*[F.lit(o) for o in OUTPUTS])).alias("output"))
     counts = None
     for name in OUTPUTS:
         part = (
-            spark.read.schema(EXPORT_SCHEMAS[name]).parquet(f"{out_root}/{name}")
+            read_export_table(spark, out_root, name)
             .groupBy(EXPERIMENT)
             .agg(F.count("*").alias("row_count"))
             .select(EXPERIMENT, F.lit(name).alias("output"), "row_count")

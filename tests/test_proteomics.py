@@ -85,6 +85,11 @@ def test_export_rerun_replaces_instead_of_duplicating(spark, groups):
     second = sorted(tuple(r) for r in pg.protein_group_export(spark, groups, out).collect())
     assert first == second
     assert ("X", "inference", 6) in first and ("Y", "quantification", 2) in first
+    # A rerun with fewer rows replaces the experiment's tables; the other experiment keeps its run.
+    third = sorted(tuple(r) for r in pg.protein_group_export(spark, groups.where("id = 0"), out).collect())
+    assert ("X", "inference", 4) in third
+    y_rows = pg.read_export_table(spark, out, "quantification").where("experiment_id = 'Y'").count()
+    assert y_rows == 2
 
 
 def test_approximate_monitors_stay_within_their_bounds(spark):

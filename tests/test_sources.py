@@ -111,7 +111,7 @@ def test_protein_group_files_use_each_files_own_samples(spark):
         ("EXP-B", "peptide_nodes", 2),
         ("EXP-B", "quantification", 2),
     ]
-    nodes = spark.read.schema(pg.EXPORT_SCHEMAS["peptide_nodes"]).parquet(f"{out}/peptide_nodes")
+    nodes = pg.read_export_table(spark, out, "peptide_nodes")
     picked = nodes.where("experiment_id = 'EXP-A'").select("experiment_id", "peptide_id", "peptide_sequence")
     assert sorted(tuple(r) for r in picked.collect()) == [
         ("EXP-A", 0, "AAK"), ("EXP-A", 1, "GGR")

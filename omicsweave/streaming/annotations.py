@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from omicsweave.plans.annotations import ANNOTATION_COLUMNS, clean_features, combined_annotations, is_confident
+from omicsweave.streaming.batch_output import write_batch_once
 
 # How far event time may trail the newest row already seen before copies are no longer
 # recognised. Exports are delivered in ingestion order, so a short delay suffices.
@@ -79,7 +80,7 @@ def start_daily_counts_stream(
     """Maintains distinct confident features per acquisition day and ion mode.
 
     A stateful aggregate in update mode: every micro-batch writes the new totals of the
-    days it touched into its own folder of ``sink`` (rewritten whole if the batch is
+    days it touched into its own folder of ``sink`` (written once, even if the batch is
     replayed); :func:`read_daily_counts` keeps the latest total per day and mode.
     """
     features = confident_stream(_stream(spark, source, schema, max_files), "acquired_at", ACQUISITION_DELAY, ("acquired_at",))
@@ -88,7 +89,7 @@ def start_daily_counts_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id:012d}")
+        write_batch_once(batch.withColumn("batch_id", F.lit(batch_id)), f"{sink}/batch={batch_id:012d}")
 
     writer = counts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -3,7 +3,7 @@
 Node tables are loaded first and stay fixed. Each micro-batch resolves its rows against
 the node ids, keeps per pair the row with the smallest ``line_no``, and writes those
 candidates, and the rows with a missing endpoint, into folders named by batch id
-(rewritten whole if the batch is replayed, so replays never duplicate). The edge table is
+(written once, so replays never duplicate). The edge table is
 the per-pair minimum over all batches: a row arriving late with a smaller ``line_no``
 replaces the role of its pair, whatever the arrival order.
 """
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from omicsweave.operators.graph import counted_edge_rows, dangling_edge_rows
 from omicsweave.operators.tabular import first_row_per_key
 from omicsweave.session import cut_lineage
+from omicsweave.streaming.batch_output import write_batch_once
 
 PAIR = ["reaction_id", "metabolite_id"]
 
@@ -40,9 +41,9 @@ def start_contains_merge_stream(
         rows = batch.select(*PAIR, "role", "line_no")
         counted = counted_edge_rows(rows, *PAIR, reaction_ids, "reactionID", metabolite_ids, "metaboliteID")
         first = first_row_per_key(counted, PAIR, ["line_no"], ["line_no", "role"])
-        first.write.mode("overwrite").parquet(f"{sink}/edges/batch={batch_id:012d}")
+        write_batch_once(first, f"{sink}/edges/batch={batch_id:012d}")
         dropped = dangling_edge_rows(rows, *PAIR, reaction_ids, "reactionID", metabolite_ids, "metaboliteID")
-        dropped.write.mode("overwrite").parquet(f"{sink}/dropped/batch={batch_id:012d}")
+        write_batch_once(dropped, f"{sink}/dropped/batch={batch_id:012d}")
 
     stream = spark.readStream.schema(schema).parquet(source)
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

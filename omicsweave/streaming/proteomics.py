@@ -6,10 +6,11 @@ come in later micro-batches. Each micro-batch:
 1. drops rows already stored (within the batch, then against earlier batches of the
    experiments it touches, found with a semi-join rather than a list on the driver);
 2. appends the new source rows to the source table in a folder named by batch id
-   (rewritten whole if the batch is replayed);
+   (written once, even if the batch is replayed);
 3. recomputes the four export tables of just the touched experiments from their stored
-   source rows, replacing those experiments' partitions. Peptide ids therefore follow
-   ascending source id even when lower ids arrive late.
+   source rows as a new run of the append-only export, which supersedes those
+   experiments' earlier runs. Peptide ids therefore follow ascending source id even when
+   lower ids arrive late.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from omicsweave.operators.tabular import dedupe_copies
 from omicsweave.plans import proteomics as pg
 from omicsweave.session import cut_lineage
+from omicsweave.streaming.batch_output import write_batch_once
 
 
 def start_export_stream(
@@ -46,7 +48,7 @@ def start_export_stream(
         if earlier is not None:
             known = earlier.join(touched, pg.EXPERIMENT, "left_semi").select(pg.EXPERIMENT, pg.ROW_ID)
             rows = rows.join(known, [pg.EXPERIMENT, pg.ROW_ID], "left_anti")
-        rows.write.mode("overwrite").parquet(f"{store}/batch={batch_id:012d}")
+        write_batch_once(rows, f"{store}/batch={batch_id:012d}")
         current = _stored(spark, store, schema, needed, batch_id + 1)
         affected = current.join(touched, pg.EXPERIMENT, "left_semi")
         pg.write_export_tables(spark, affected, f"{root}/export", samples=samples)

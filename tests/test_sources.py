@@ -147,3 +147,13 @@ def test_sqlite_scan_stacks_files_with_different_columns(spark):
         for r in ann.library_compounds_from_files(spark, folder).collect()
     )
     assert got == [("Negative", 1, "K1", None, 180.5), ("Positive", 1, "K1", "c", None), ("Positive", 2, "", None, None)]
+
+
+def test_batch_output_is_written_once(spark):
+    from omicsweave.streaming.batch_output import write_batch_once
+
+    path = f"{tempfile.mkdtemp(prefix='batches-')}/batch=000000000007"
+    first = spark.createDataFrame([(1,), (2,)], "v long")
+    assert write_batch_once(first, path)
+    assert not write_batch_once(spark.createDataFrame([(3,)], "v long"), path)
+    assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == [1, 2]

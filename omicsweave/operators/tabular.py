@@ -85,9 +85,9 @@ def first_row_per_key(
     """The whole row (``value_cols``) of each key's first row in ``order_cols`` order.
 
     A later row never fills a null of the first one. Implemented as ``min`` over a struct
-    led by the order columns: a hash-partitioned aggregate with map-side partial results,
-    so a key holding a large share of the rows still reduces to one row per map task.
-    Null order values sort first.
+    led by the order columns: an aggregate with map-side partial results (sort-based,
+    since the buffer holds text), so a key holding a large share of the rows still
+    reduces to one row per map task. Null order values sort first.
     """
     fields = [F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)]
     fields += [F.col(c).alias(f"v{i}") for i, c in enumerate(value_cols)]

@@ -10,7 +10,7 @@ Design notes for large exports:
 - Only the needed columns are read; the wide descriptive columns never leave the scan.
 - Results defined by distinct values (peptide nodes, counts of distinct tokens) do not
   need the re-delivery dedupe: copies give identical tokens. Multiset outputs (inference,
-  quantification) dedupe first, on the unique ``(experiment_id, id)`` key.
+  quantification) drop copies first, with one ``distinct`` over the pruned columns.
 - Inference and quantification are narrow after that dedupe: explodes and one ``Expand``.
 - Dense peptide ids are numbered inside fixed-width id buckets, so an experiment holding a
   large share of all rows is never sorted in one task.

@@ -15,21 +15,29 @@ from __future__ import annotations
 
 import os
 import sqlite3
+import sys
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, EqualTo, InputPartition
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from omicsweave.session import local_path
-
 FORMAT = "sqlite_table"
 
 
+def _local(path: str) -> str:
+    """The path without a ``file:`` scheme, for the ``sqlite3`` module."""
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return path[len(scheme):]
+    return path
+
+
 def _files(path_option: str) -> list[str]:
     files = []
     for part in path_option.split(","):
-        path = local_path(part.strip())
+        path = _local(part.strip())
         if os.path.isdir(path):
             files.extend(os.path.join(path, f) for f in sorted(os.listdir(path)) if not f.startswith((".", "_")))
         else:
@@ -143,7 +151,9 @@ def read_sqlite_table(
     """Scans ``table`` of every SQLite file under ``path`` in parallel ranges.
 
     Enables filter pushdown for Python data sources so equality filters run in the database.
+    The reader is shipped to the Python workers by value, so executors need only PySpark.
     """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(SQLiteTableSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return (

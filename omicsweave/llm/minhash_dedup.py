@@ -4,8 +4,8 @@ A document is its set of five-word shingles. Equal sets are one class and only o
 of each class is compared. MinHash signatures, cut into bands, propose pairs: two sets with
 the threshold's similarity share a band almost surely. For a proposed pair the signatures
 are compared batch by batch; after each batch the pair goes as soon as the posterior chance
-that its similarity reaches the threshold is below a chosen miss probability. Pairs that
-survive are confirmed on their full sets.
+that its similarity reaches the threshold is below a chosen miss probability. This happens
+inside the join that proposes the pairs. Those that survive are confirmed on their full sets.
 
 A large group of near copies is not compared pair by pair. Each of its members first meets
 one pivot of its buckets, which connects most of the group. Only members of a bucket that
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicsweave.llm.storage import materialize
@@ -31,14 +31,16 @@ WORDS_PER_SHINGLE = 5
 # Similarity 0.75 as a fraction of whole numbers, so that the limit itself is exact.
 THRESHOLD = (75, 100)
 BANDS, ROWS_PER_BAND = 56, 6
-# Chance at which a pair is given up, per batch of compared hashes.
-MISS, BATCH = 1e-6, 48
+# One bit of each hash is kept, in numbers of 64 bits: the batches in which they are compared.
+BATCHES = BANDS * ROWS_PER_BAND // 64
+# Chance at which a pair is given up after a batch.
+MISS = 1e-6
 # Rounds in which documents meet one pivot each before open pairs are listed.
 PIVOT_ROUNDS = 2
 # Slots of the bitmap that marks documents with candidates; 8 MB whatever their number.
 MARKS = 1 << 26
 
-SIGNATURES = "doc_id long, n_shingles long, set_high long, set_low long, signature binary, bands array<long>"
+SIGNATURES = "doc_id long, n_shingles long, set_high long, set_low long, signature array<long>, bands array<long>"
 MAX_KEPT_WORDS = 400_000
 
 
@@ -100,8 +102,8 @@ def signatures(docs: DataFrame) -> DataFrame:
                     keys = mix((lowest.reshape(BANDS, -1).astype(np.uint64) * powers).sum(axis=1, dtype=np.uint64) + band)
                     high = mix(shingles + np.uint64(1)).sum(dtype=np.uint64)
                     sums = np.array([high, shingles.sum(dtype=np.uint64)], np.uint64).view(np.int64)
-                    signature = (lowest >> np.uint32(7)).astype(np.uint8).tobytes()
-                    rows.append((len(shingles), *sums.tolist(), signature, keys.view(np.int64) if len(shingles) else keys[:0].view(np.int64)))
+                    bits = np.packbits((lowest[: BATCHES * 64] >> np.uint32(9)) & np.uint32(1)).view(np.int64)
+                    rows.append((len(shingles), *sums.tolist(), bits, keys.view(np.int64)[: BANDS if len(shingles) else 0]))
                 n, high, low, signature, keys = zip(*rows)
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -109,7 +111,7 @@ def signatures(docs: DataFrame) -> DataFrame:
                         "n_shingles": pa.array(n, pa.int64()),
                         "set_high": pa.array(high, pa.int64()),
                         "set_low": pa.array(low, pa.int64()),
-                        "signature": pa.array(signature, pa.binary()),
+                        "signature": pa.array(signature, pa.list_(pa.int64())),
                         "bands": pa.array(keys, pa.list_(pa.int64())),
                     }
                 )
@@ -117,44 +119,37 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, SIGNATURES)
 
 
-def least_matches(n_hashes: int) -> list[tuple[int, int]]:
-    """After how many compared hashes how many must agree for a pair to stay.
+def most_differences() -> list[int]:
+    """How many bits may differ after each batch for a pair to stay.
 
-    With a uniform prior, the posterior chance of a similarity of at least t after m of n
-    agreements is that of at most m successes in n + 1 trials with chance t.
+    Bits of sets with similarity s agree with chance p = (1 + s) / 2. With a uniform prior of
+    p above one half, the posterior chance that p is at least t after m of n agreements is the
+    ratio of the chances of at most m successes in n + 1 trials with chance t and one half.
     """
-    t, out = THRESHOLD[0] / THRESHOLD[1], []
-    for n in range(BATCH, n_hashes + 1, BATCH):
-        below, m = 0.0, -1
-        while below < MISS:
-            m += 1
-            below += math.comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m)
-        out.append((n, m))
-    return out
-
 
-def similar_signatures(pairs: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)`` whose signatures leave a chance of reaching the threshold."""
-    limits = least_matches(BANDS * ROWS_PER_BAND)
+    def at_most(m: int, n: int, p: float) -> float:
+        return math.fsum(math.comb(n, i) * p**i * (1 - p) ** (n - i) for i in range(m + 1))
 
-    def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            left, right = (
-                np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint8).reshape(len(batch), -1) for name in ("sign_a", "sign_b")
-            )
-            open_pairs, agreed, done = np.arange(len(batch)), np.zeros(len(batch), int), 0
-            for n, least in limits:
-                agreed += (left[open_pairs, done:n] == right[open_pairs, done:n]).sum(axis=1)
-                stay = agreed >= least
-                open_pairs, agreed, done = open_pairs[stay], agreed[stay], n
-            yield batch.select(["a", "b"]).take(pa.array(open_pairs))
+    limit = (1 + THRESHOLD[0] / THRESHOLD[1]) / 2
+    out = []
+    for n in range(64, BATCHES * 64 + 1, 64):
+        m = n
+        while m > n // 2 and at_most(m - 1, n + 1, limit) / at_most(m - 1, n + 1, 0.5) >= MISS:
+            m -= 1
+        out.append(n - m)
+    return out
 
-    def side(name: str) -> DataFrame:
-        return signed.select(F.col("doc_id").alias(name), F.col("signature").alias(f"sign_{name}"))
 
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "sign_a", "sign_b").mapInArrow(prune, "a long, b long")
+def may_be_similar(left: str, right: str) -> Column:
+    """Whether two documents' set sizes and signatures leave a chance of reaching the threshold."""
+    sizes = F.col(f"{left}.n_shingles"), F.col(f"{right}.n_shingles")
+    possible = THRESHOLD[1] * F.least(*sizes) >= THRESHOLD[0] * F.greatest(*sizes)
+    differences = F.lit(0)
+    for batch, most in enumerate(most_differences()):
+        different = F.col(f"{left}.signature")[batch].bitwiseXOR(F.col(f"{right}.signature")[batch])
+        differences = differences + F.bit_count(different)
+        possible = possible & (differences <= most)
+    return possible
 
 
 def marked_sets(docs: DataFrame, marked: DataFrame) -> DataFrame:
@@ -163,7 +158,7 @@ def marked_sets(docs: DataFrame, marked: DataFrame) -> DataFrame:
     The ids travel as a bitmap of fixed size, so texts need not be shuffled.
     """
 
-    def slot(column: str) -> F.Column:
+    def slot(column: str) -> Column:
         return F.pmod(F.xxhash64(column), F.lit(MARKS)) + 1
 
     parts = marked.groupBy(F.bitmap_bucket_number(slot("doc_id")).alias("part")).agg(
@@ -208,26 +203,29 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def pivot_pairs(buckets: DataFrame, salt: int) -> DataFrame:
-    """For each document the pivot it shares most buckets with.
+    """For each document the similar pivot that it shares most buckets with.
 
-    ``buckets`` holds ``key, doc_id, component``. The pivots of a bucket are the first
-    documents of two different components; a document meets the one it is not connected with.
+    ``buckets`` holds ``key``, ``component`` and ``doc``, a document's id, set size and
+    signature. The pivots of a bucket are the first documents of two different components; a
+    document meets the one it is not connected with.
     """
-    member = F.struct("component", F.xxhash64("doc_id", F.lit(salt)).alias("order"), "doc_id")
+    member = F.struct("component", F.xxhash64("doc.doc_id", F.lit(salt)).alias("order"), "doc")
     pivots = buckets.groupBy("key").agg(F.min(member).alias("low"), F.max(member).alias("high")).where("low.component != high.component")
-    pivot = F.when(F.col("component") != F.col("low.component"), F.col("low.doc_id")).otherwise(F.col("high.doc_id"))
-    met = buckets.join(pivots, "key").groupBy("doc_id", pivot.alias("pivot")).count()
-    best = met.groupBy("doc_id").agg(F.max(F.struct("count", "pivot")).alias("best"))
+    pivot = F.when(F.col("component") != F.col("low.component"), F.col("low.doc")).otherwise(F.col("high.doc"))
+    met = buckets.join(pivots, "key").select("doc", pivot.alias("pivot")).where(may_be_similar("doc", "pivot"))
+    shared = met.groupBy(F.col("doc.doc_id").alias("doc_id"), F.col("pivot.doc_id").alias("pivot")).count()
+    best = shared.groupBy("doc_id").agg(F.max(F.struct("count", "pivot")).alias("best"))
     return best.select(F.least("doc_id", "best.pivot").alias("a"), F.greatest("doc_id", "best.pivot").alias("b")).distinct()
 
 
 def open_pairs(buckets: DataFrame) -> DataFrame:
-    """All pairs of one bucket that are not connected yet."""
+    """All similar pairs of one bucket that are not connected yet."""
     mixed = buckets.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("key")
     left = buckets.join(mixed, "key")
-    right = left.select("key", F.col("doc_id").alias("b"), F.col("component").alias("other"))
-    pairs = left.select("key", F.col("doc_id").alias("a"), "component").join(right, "key")
-    return pairs.where((F.col("a") < F.col("b")) & (F.col("component") != F.col("other"))).select("a", "b").distinct()
+    right = left.select("key", F.col("doc").alias("other"), F.col("component").alias("other_component"))
+    apart = (F.col("doc.doc_id") < F.col("other.doc_id")) & (F.col("component") != F.col("other_component"))
+    pairs = left.join(right, (left["key"] == right["key"]) & apart & may_be_similar("doc", "other"))
+    return pairs.select(F.col("doc.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -246,21 +244,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = signed.join(classes.select("first_id", *set_key), set_key).where("doc_id = first_id")
 
     buckets = firsts.select("doc_id", F.explode("bands").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high").select("key")
-    buckets = materialize(buckets.join(shared, "key").select("key", "doc_id"), "shared-buckets")
-    candidates = buckets.select("doc_id").distinct()
+    several = buckets.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
+    shared = materialize(buckets.join(several, "key").select("key", "doc_id"), "shared-buckets")
+    candidates = materialize(
+        firsts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select(
+            "doc_id", F.struct("doc_id", "n_shingles", "signature").alias("doc")
+        ),
+        "candidates",
+    )
     sets = materialize(marked_sets(docs, candidates), "candidate-sets")
-    signed_candidates = materialize(firsts.join(candidates, "doc_id", "left_semi").select("doc_id", "signature"), "candidate-signatures")
 
     components, links = None, None
     for step in range(PIVOT_ROUNDS + 1):
-        if components is None:
-            grouped = buckets.withColumn("component", F.col("doc_id"))
-        else:
-            found = components.withColumnRenamed("vertex", "doc_id")
-            grouped = buckets.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-        pairs = pivot_pairs(grouped, step) if step < PIVOT_ROUNDS else open_pairs(grouped)
-        new = materialize(confirmed(similar_signatures(pairs, signed_candidates), sets), "links")
+        found = candidates
+        if components is not None:
+            found = candidates.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
+        component = F.coalesce("component", "doc_id") if components is not None else F.col("doc_id")
+        buckets = shared.join(found, "doc_id").select("key", "doc", component.alias("component"))
+        pairs = pivot_pairs(buckets, step) if step < PIVOT_ROUNDS else open_pairs(buckets)
+        new = materialize(confirmed(pairs, sets), "links")
         if step and new.isEmpty():
             continue
         links = new if links is None else links.unionByName(new)

@@ -9,7 +9,8 @@ inside the join that proposes the pairs. Those that survive are confirmed on the
 
 A large group of near copies is not compared pair by pair. Each of its members first meets
 one pivot of its buckets, which connects most of the group. Only members of a bucket that
-are still unconnected are then paired with each other.
+are still unconnected are then paired with each other, and those that share a bucket with a
+large component are compared with its members in blocks that return one link each.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +39,8 @@ BATCHES = BANDS * ROWS_PER_BAND // 64
 MISS = 1e-6
 # Rounds in which documents meet one pivot each before open pairs are listed.
 PIVOT_ROUNDS = 2
+# Members from which a component counts as large, and documents per block of a comparison.
+LARGE, BLOCK_ROWS = 64, 500
 # Slots of the bitmap that marks documents with candidates; 8 MB whatever their number.
 MARKS = 1 << 26
 
@@ -228,6 +232,49 @@ def open_pairs(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.col("doc.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
 
 
+def links_to_large(buckets: DataFrame, large: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between members of ``large`` components and other documents of their buckets.
+
+    ``large`` holds ``component`` and its number of ``members``. A document gets one link per
+    block of a component's members, which suffices to connect it.
+    """
+    held = buckets.join(large.select("component"), "component").select("key", F.col("component").alias("large")).distinct()
+    met = buckets.join(held, "key").where("component != large").select(F.col("doc.doc_id").alias("doc_id"), "large").distinct()
+    met = materialize(met, "outsiders")
+    n_blocks = met.groupBy("large").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("outer_blocks")).join(
+        large.select(F.col("component").alias("large"), F.ceil(F.col("members") / BLOCK_ROWS).alias("blocks")), "large"
+    )
+
+    def dealt(rows: DataFrame, own: str, own_blocks: str, other: str, other_blocks: str) -> DataFrame:
+        # Each block of outsiders meets each block of members.
+        every = F.explode(F.sequence(F.lit(0).cast("long"), F.col(other_blocks) - 1))
+        blocked = rows.join(n_blocks, "large").withColumn(own, F.pmod(F.xxhash64("doc_id"), F.col(own_blocks))).withColumn(other, every)
+        # Both sides come from the same tables; new names keep their columns apart.
+        keys = ["large", "block", "outer_block"]
+        return blocked.join(sets, "doc_id").select(*(F.col(name).alias(name) for name in [*keys, "doc_id", "shingles"])).groupBy(*keys)
+
+    members = components.select(F.col("vertex").alias("doc_id"), F.col("component").alias("large"))
+
+    def compare(outsiders: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        if len(outsiders) and len(rows):
+            rows = rows.sort_values("doc_id", ignore_index=True)
+            sizes = rows["shingles"].map(len).to_numpy() // 8
+            shingles, owner = np.frombuffer(b"".join(rows["shingles"]), np.uint64), np.repeat(np.arange(len(rows)), sizes)
+            for doc_id, own in zip(outsiders["doc_id"], outsiders["shingles"]):
+                own = np.frombuffer(own, np.uint64)
+                place = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+                both = np.bincount(owner[own[place] == shingles], minlength=len(rows))
+                linked = np.flatnonzero(THRESHOLD[1] * both >= THRESHOLD[0] * (sizes + len(own) - both))
+                if len(linked):
+                    found.append((doc_id, rows["doc_id"][linked[0]]))
+        return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
+
+    outer = dealt(met, "outer_block", "outer_blocks", "block", "blocks")
+    inner = dealt(members, "block", "blocks", "outer_block", "outer_blocks")
+    return outer.cogroup(inner).applyInPandas(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups documents whose shingle sets are similar; one row per row of ``docs``.
 
@@ -261,8 +308,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             found = candidates.join(components.withColumnRenamed("vertex", "doc_id"), "doc_id", "left")
         component = F.coalesce("component", "doc_id") if components is not None else F.col("doc_id")
         buckets = shared.join(found, "doc_id").select("key", "doc", component.alias("component"))
-        pairs = pivot_pairs(buckets, step) if step < PIVOT_ROUNDS else open_pairs(buckets)
-        new = materialize(confirmed(pairs, sets), "links")
+        if step < PIVOT_ROUNDS:
+            new = confirmed(pivot_pairs(buckets, step), sets)
+        else:
+            large = components.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") >= LARGE)
+            new = confirmed(open_pairs(buckets.join(large, "component", "left_anti")), sets)
+            new = new.unionByName(links_to_large(buckets, large, components, sets))
+        new = materialize(new, "links")
         if step and new.isEmpty():
             continue
         links = new if links is None else links.unionByName(new)

@@ -107,7 +107,7 @@ STATEMENTS = (
     (4, 0.9, "(?:opensource org|spdx org) licenses {id}"),
     (3, 0.8, "licen[sc]e (?:is |type )?(?:an? |the )?{name}"),
     (2, 0.7, "{named}"),
-)
+)
 
 FOUND = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "

@@ -99,7 +99,7 @@ KINDS = (
         r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
         lambda found: F.lit(True), 0.3, "ssn|social security|tax id|national id",
     ),
-)
+)
 BASE_KINDS = ("email", "ip", "card", "phone")
 # A word of context within this many characters before a span adds this much to its score.
 CONTEXT_CHARS, CONTEXT_SCORE, LEAST_SCORE = 40, 0.3, 0.5
@@ -177,15 +177,17 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     All rows and columns stay; a null text stays null, ``n_chars`` follows the new text.
     """
+
+    def replaced(kind: Kind) -> Column:
+        def written(part: Column) -> Column:
+            found = F.when(part["score"].isNotNull(), F.lit(f"[{kind.name}]")).otherwise(F.coalesce(part["found"], F.lit("")))
+            return F.concat(part["before"], found)
+
+        return F.array_join(F.transform(cut_text(F.col("text"), kind), written), "")
+
     out = docs
     for kind in KINDS:
-        parts = F.transform(
-            cut_text(F.col("text"), kind),
-            lambda part, name=kind.name: F.concat(
-                part["before"], F.when(part["score"].isNotNull(), F.lit(f"[{name}]")).otherwise(F.coalesce(part["found"], F.lit("")))
-            ),
-        )
-        out = out.withColumn("text", F.when(F.col("text").isNotNull(), F.array_join(parts, "")))
+        out = out.withColumn("text", F.when(F.col("text").isNotNull(), replaced(kind)))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out

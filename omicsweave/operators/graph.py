@@ -150,10 +150,11 @@ def counted_edge_rows(
     """Edge rows whose endpoints are both existing node keys (exact text; nulls never match).
 
     Two semi-joins against the node keys. Adaptive execution broadcasts a node side that
-    measures small at run time and splits skewed partitions of a hub endpoint otherwise.
+    measures small at run time and splits skewed partitions of a hub endpoint otherwise; for
+    this the join on the target, where hubs stand, must not be the last shuffle.
     """
-    with_src = rows.join(src_nodes.select(F.col(src_key).alias(src_col)), src_col, "left_semi")
-    return with_src.join(dst_nodes.select(F.col(dst_key).alias(dst_col)), dst_col, "left_semi")
+    with_dst = rows.join(dst_nodes.select(F.col(dst_key).alias(dst_col)), dst_col, "left_semi")
+    return with_dst.join(src_nodes.select(F.col(src_key).alias(src_col)), src_col, "left_semi")
 
 
 def merge_edges(
@@ -173,14 +174,13 @@ def merge_edges(
 
     Other properties are not part of the identity: the edge's first counted row in
     ``order_cols`` order sets them. With ``existing``, present edges are kept unchanged.
+    All rows of an edge share its endpoints, so they are reduced to one before these are
+    looked up.
     """
     identity = [src_col, dst_col, *extra_key]
     others = [p for p in props if p not in extra_key]
-    counted = counted_edge_rows(rows, src_col, dst_col, src_nodes, src_key, dst_nodes, dst_key)
-    if others:
-        edges = first_row_per_key(counted, identity, order_cols, others)
-    else:
-        edges = counted.select(*identity).distinct()
+    first = first_row_per_key(rows, identity, order_cols, others) if others else rows.select(*identity).distinct()
+    edges = counted_edge_rows(first, src_col, dst_col, src_nodes, src_key, dst_nodes, dst_key).select(*identity, *others)
     if existing is None:
         return edges
     new = edges.join(existing.select(*identity), identity, "left_anti")

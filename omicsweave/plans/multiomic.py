@@ -1,12 +1,16 @@
-"""Joins across the omics layers: metabolomics features onto the reaction graph."""
+"""Joins across the omics layers: metabolomics features and protein groups onto the reaction graph."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from omicsweave.operators.graph import lookup_nodes
 from omicsweave.plans import reaction_graph as rg
 from omicsweave.plans.annotations import confident_annotations
+from omicsweave.plans.proteomics import quantification_edges
 from omicsweave.sources.tables import read_table
 
 
@@ -33,6 +37,44 @@ def annotated_pathway_coverage(graph: dict[str, DataFrame], matches: DataFrame)
     )
 
 
+def names_to_look_up(features: DataFrame, groups: DataFrame) -> DataFrame:
+    """Compound names of features, and protein names and lower-case genes of protein groups, each once."""
+    tokens = [
+        features.select(F.col("metabolite_name").alias("name")),
+        groups.select(F.explode(F.split("protein_names", ";", -1)).alias("name")),
+        groups.select(F.explode(F.split(F.lower("gene_names"), ";", -1)).alias("name")),
+    ]
+    return reduce(DataFrame.unionByName, tokens).where(F.col("name").isNotNull()).distinct()
+
+
+def node_lookup_by_name(graph: dict[str, DataFrame], names: DataFrame) -> DataFrame:
+    """Nodes whose name, product or gene equals one of ``names`` as exact text, one row per match."""
+    indexed = (
+        (rg.METABOLITE, "name"), (rg.REACTION, "name"), (rg.PATHWAY, "name"), (rg.PROTEIN, "product"), (rg.PROTEIN, "gene"),
+    )
+    found = [
+        lookup_nodes(graph[spec.label], prop, names).select(
+            F.col(prop).alias("name"), F.lit(spec.label).alias("label"), F.lit(prop).alias("property"), F.col(spec.key).alias("node_id")
+        )
+        for spec, prop in indexed
+    ]
+    return reduce(DataFrame.unionByName, found)
+
+
+def quantified_proteins(quantification: DataFrame, accessions: DataFrame) -> DataFrame:
+    """Graph proteins with a non-zero intensity per experiment and sample, each once."""
+    measured = quantification.select("experiment_id", "sample_name", "uniprot_id").distinct()
+    return measured.join(accessions.select("uniprot_id", "protein_id"), "uniprot_id").select("experiment_id", "sample_name", "protein_id").distinct()
+
+
+def pathway_sample_quantification(graph: dict[str, DataFrame], quantified: DataFrame) -> DataFrame:
+    """Per pathway and sample, how many of the pathway's proteins are quantified."""
+    members = rg.pathway_proteins(graph).select("pathway_id", "protein_id")
+    totals = members.groupBy("pathway_id").agg(F.count("*").alias("n_proteins"))
+    counts = members.join(quantified, "protein_id").groupBy("pathway_id", "experiment_id", "sample_name").agg(F.count("*").alias("n_quantified"))
+    return counts.join(totals, "pathway_id").select("pathway_id", "experiment_id", "sample_name", "n_proteins", "n_quantified")
+
+
 def annotation_metabolite_match_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     files = rg.read_reaction_files(spark, data_dir, ["Metabolite"])
     features = confident_annotations(read_table(spark, data_dir, "ms_alignments"))
@@ -45,3 +87,15 @@ def annotated_pathway_coverage_from_tables(spark: SparkSession, data_dir: str) -
     features = confident_annotations(read_table(spark, data_dir, "ms_alignments"))
     matches = annotation_metabolite_match(features, graph["Metabolite"])
     return annotated_pathway_coverage(graph, matches)
+
+
+def node_lookup_by_name_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    graph = rg.reaction_graph(rg.read_reaction_files(spark, data_dir))
+    features = confident_annotations(read_table(spark, data_dir, "ms_alignments"))
+    return node_lookup_by_name(graph, names_to_look_up(features, read_table(spark, data_dir, "protein_groups")))
+
+
+def pathway_sample_quantification_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    graph = rg.reaction_graph(rg.read_reaction_files(spark, data_dir))
+    edges = quantification_edges(read_table(spark, data_dir, "protein_groups"))
+    return pathway_sample_quantification(graph, quantified_proteins(edges, read_table(spark, data_dir, "cyc_protein_accession")))

@@ -6,26 +6,23 @@ checkpoint folder, so a stopped job resumes where it left off without losing or
 repeating rows. Run with ``trigger(availableNow=True)`` to process what has arrived and
 stop, or with a processing-time trigger to keep running.
 
-Event times are the file timestamps taken in UTC (``ingested_at``, ``acquired_at``), so
-watermarks bound the deduplication state without dropping rows delivered in order.
+A feature counts once however often it is delivered and however late: each micro-batch is
+compared with the stored features of its own source files, so no state expires.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from omicsweave.plans.annotations import ANNOTATION_COLUMNS, clean_features, combined_annotations, is_confident
-from omicsweave.streaming.batch_output import write_batch_once
-
-# How far event time may trail the newest row already seen before copies are no longer
-# recognised. Exports are delivered in ingestion order, so a short delay suffices.
-INGEST_DELAY = "1 hour"
-# Exports may arrive up to 180 days after acquisition; state for a day is kept that long.
-ACQUISITION_DELAY = "181 days"
+from omicsweave.plans.annotations import ANNOTATION_COLUMNS, combined_annotations, confident_annotations
+from omicsweave.streaming.batch_output import earlier_batches, write_batch_once
 
+FEATURE_KEY = ("source_file", "alignment_id")
 
 def _stream(spark: SparkSession, source: str, schema: StructType, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)
@@ -34,16 +31,22 @@ def _stream(spark: SparkSession, source: str, schema: StructType, max_files: int
     return reader.parquet(source)
 
 
-def confident_stream(rows: DataFrame, event_col: str, delay: str, extra=()) -> DataFrame:
-    """Confident features of a stream, each feature once across micro-batches.
+def _start(
+    rows: DataFrame, sink: str, checkpoint: str, extra: tuple[str, ...], finish: Callable[[DataFrame], DataFrame], available_now: bool
+) -> StreamingQuery:
+    """Writes what ``finish`` makes of the confident features that no earlier batch has stored."""
 
-    Copies of a feature share their file's timestamps, so the event time is part of the
-    dedupe key and the watermark lets old keys leave the state.
-    """
-    event = F.col(event_col).cast("timestamp")
-    cleaned = clean_features(rows.withColumn("_event", event), extra=(*extra, "_event"))
-    kept = cleaned.where(is_confident(F.col("metabolite_name"), F.col("inchikey")))
-    return kept.withWatermark("_event", delay).dropDuplicates(["source_file", "alignment_id", "_event"])
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        features = confident_annotations(batch, extra=extra)
+        schema = StructType([features.schema[name] for name in FEATURE_KEY])
+        files = features.select("source_file").distinct()
+        known = earlier_batches(batch.sparkSession, sink, schema, batch_id).join(files, "source_file", "left_semi")
+        new = features.join(known.distinct(), list(FEATURE_KEY), "left_anti")
+        write_batch_once(finish(new), f"{sink}/batch={batch_id:012d}")
+
+    writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def start_annotation_stream(
@@ -56,16 +59,20 @@ def start_annotation_stream(
     available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Appends combined annotations (confident features left-joined to compound ids) to ``sink``.
+    """Adds combined annotations (confident features left-joined to compound ids) to ``sink``.
 
-    A stream-static left join against the lookup; the Parquet file sink commits each
-    micro-batch exactly once through its metadata log.
+    :func:`read_annotations` reads them.
     """
-    features = confident_stream(_stream(spark, source, schema, max_files), "ingested_at", INGEST_DELAY)
-    annotated = combined_annotations(features, lookup).select(*ANNOTATION_COLUMNS, "matched_inchikey", "chebi_id")
-    writer = annotated.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("append").start()
+
+    def annotate(features: DataFrame) -> DataFrame:
+        return combined_annotations(features, lookup).select(*ANNOTATION_COLUMNS, "matched_inchikey", "chebi_id")
+
+    return _start(_stream(spark, source, schema, max_files), sink, checkpoint, (), annotate, available_now)
+
+
+def read_annotations(spark: SparkSession, sink: str) -> DataFrame:
+    """All annotations written so far."""
+    return spark.read.parquet(sink).drop("batch")
 
 
 def start_daily_counts_stream(
@@ -77,29 +84,15 @@ def start_daily_counts_stream(
     available_now: bool = True,
     max_files: int | None = None,
 ) -> StreamingQuery:
-    """Maintains distinct confident features per acquisition day and ion mode.
+    """Stores each confident feature once with its acquisition day; :func:`read_daily_counts` counts them."""
 
-    A stateful aggregate in update mode: every micro-batch writes the new totals of the
-    days it touched into its own folder of ``sink`` (written once, even if the batch is
-    replayed); :func:`read_daily_counts` keeps the latest total per day and mode.
-    """
-    features = confident_stream(_stream(spark, source, schema, max_files), "acquired_at", ACQUISITION_DELAY, ("acquired_at",))
-    counts = features.groupBy(F.to_date("acquired_at").alias("acquired_day"), "ion_mode").agg(
-        F.count("*").alias("n_features")
-    )
+    def dated(features: DataFrame) -> DataFrame:
+        return features.select(*FEATURE_KEY, "ion_mode", F.to_date("acquired_at").alias("acquired_day"))
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_batch_once(batch.withColumn("batch_id", F.lit(batch_id)), f"{sink}/batch={batch_id:012d}")
-
-    writer = counts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.outputMode("update").start()
+    return _start(_stream(spark, source, schema, max_files), sink, checkpoint, ("acquired_at",), dated, available_now)
 
 
 def read_daily_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The current count per day and ion mode: the value of the latest batch that updated it."""
-    updates = spark.read.parquet(sink)
-    latest = updates.groupBy("acquired_day", "ion_mode").agg(
-        F.max_by("n_features", "batch_id").cast("long").alias("n_features")
-    )
-    return latest.select("acquired_day", "ion_mode", "n_features")
+    """Confident features per acquisition day and ion mode, late exports included."""
+    counts = spark.read.parquet(sink).groupBy("acquired_day", "ion_mode").agg(F.count("*").alias("n_features"))
+    return counts.select("acquired_day", "ion_mode", "n_features")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from omicsweave.operators.tabular import dedupe_copies
 from omicsweave.plans import proteomics as pg
 from omicsweave.session import cut_lineage
-from omicsweave.streaming.batch_output import write_batch_once
+from omicsweave.streaming.batch_output import earlier_batches, write_batch_once
 
 
 def start_export_stream(
@@ -44,12 +44,11 @@ def start_export_stream(
         if rows.isEmpty():
             return
         touched = rows.select(pg.EXPERIMENT).distinct()
-        earlier = _stored(spark, store, schema, needed, batch_id)
-        if earlier is not None:
-            known = earlier.join(touched, pg.EXPERIMENT, "left_semi").select(pg.EXPERIMENT, pg.ROW_ID)
-            rows = rows.join(known, [pg.EXPERIMENT, pg.ROW_ID], "left_anti")
+        stored = StructType([schema[name] for name in needed])
+        known = earlier_batches(spark, store, stored, batch_id).join(touched, pg.EXPERIMENT, "left_semi")
+        rows = rows.join(known.select(pg.EXPERIMENT, pg.ROW_ID), [pg.EXPERIMENT, pg.ROW_ID], "left_anti")
         write_batch_once(rows, f"{store}/batch={batch_id:012d}")
-        current = _stored(spark, store, schema, needed, batch_id + 1)
+        current = earlier_batches(spark, store, stored, batch_id + 1)
         affected = current.join(touched, pg.EXPERIMENT, "left_semi")
         pg.write_export_tables(spark, affected, f"{root}/export", samples=samples)
 
@@ -59,19 +58,6 @@ def start_export_stream(
     return writer.start()
 
 
-def _stored(spark: SparkSession, store: str, schema: StructType, needed, before_batch: int) -> DataFrame | None:
-    """Source rows stored by batches with id below ``before_batch``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(store)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    fields = {f.name: f for f in schema.fields}
-    read_schema = StructType([fields[c] for c in needed]).add("batch", "long")
-    stored = spark.read.schema(read_schema).parquet(store)
-    return stored.where(F.col("batch") < before_batch).drop("batch")
-
-
 def read_export_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(experiment_id, output, row_count)`` over the maintained tables."""
     stored = spark.read.parquet(f"{root}/source").select(pg.EXPERIMENT).distinct()

@@ -93,3 +93,25 @@ def test_hub_metabolite_results_match_brute_force(skewed_session):
     with contextlib.redirect_stdout(out):
         counts.explain()
     assert "skew=true" in out.getvalue()
+
+
+def test_hub_metabolite_is_split_when_edges_come_from_files(skewed_session, tmp_path):
+    spark = skewed_session
+    # Made-up rows: half of all edges touch one metabolite.
+    rng = random.Random(5)
+    rows = [(f"R{i}", "HUB" if i % 2 else f"M{rng.randrange(300)}", "reactant", i) for i in range(40_000)]
+    path = str(tmp_path / "edges")
+    spark.createDataFrame(rows, "reaction_id string, metabolite_id string, role string, line_no long").repartition(8).write.parquet(path)
+    metabolites = [("HUB", None, None, None, 0), *((f"M{i}", None, None, None, i + 1) for i in range(300))]
+    reactions = [(f"R{i}", None, i) for i in range(40_000)]
+    files = {
+        "Metabolite": FileRows(spark.createDataFrame(metabolites, "metabolite_id string, metabolite_name string, chemical_formula string, molecular_weight string, line_no long"), ("line_no",)),
+        "Reaction": FileRows(spark.createDataFrame(reactions, "reaction_id string, reaction_name string, line_no long"), ("line_no",)),
+        "CONTAINS": FileRows(spark.read.parquet(path), ("line_no",)),
+    }
+    edges = rg.contains_edges(files)
+    assert len(edges.collect()) == 40_000
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        edges.explain()
+    assert "skew=true" in out.getvalue()

@@ -7,6 +7,7 @@ import pytest
 from omicsweave.plans import annotations as ann
 from omicsweave.plans import annotations_sql as ann_sql
 from omicsweave.plans import multiomic as mo
+from omicsweave.plans import multiomic_sql as mo_sql
 from omicsweave.plans import proteomics as pg
 from omicsweave.plans import proteomics_sql as pg_sql
 from omicsweave.plans import reaction_graph as rg
@@ -14,6 +15,11 @@ from omicsweave.plans import reaction_graph_sql as rg_sql
 from tests.conftest import assert_same_rows, duck_connection, table_dir
 
 CASES = {
+    "node_lookup_by_name": (mo.node_lookup_by_name_from_tables, mo_sql.NODE_LOOKUP_BY_NAME_SQL),
+    "pathway_sample_quantification": (
+        mo.pathway_sample_quantification_from_tables,
+        mo_sql.PATHWAY_SAMPLE_QUANTIFICATION_SQL,
+    ),
     "metabolite_nodes": (rg.metabolite_nodes_from_tables, rg_sql.METABOLITE_NODES_SQL),
     "reaction_nodes": (rg.reaction_nodes_from_tables, rg_sql.REACTION_NODES_SQL),
     "pathway_nodes": (rg.pathway_nodes_from_tables, rg_sql.PATHWAY_NODES_SQL),

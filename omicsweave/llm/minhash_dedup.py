@@ -238,8 +238,14 @@ def links_to_large(buckets: DataFrame, large: DataFrame, components: DataFrame,
     ``large`` holds ``component`` and its number of ``members``. A document gets one link per
     block of a component's members, which suffices to connect it.
     """
-    held = buckets.join(large.select("component"), "component").select("key", F.col("component").alias("large")).distinct()
-    met = buckets.join(held, "key").where("component != large").select(F.col("doc.doc_id").alias("doc_id"), "large").distinct()
+    held = buckets.join(large.select("component"), "component").select(
+        F.col("key").alias("large_key"), F.col("doc").alias("member"), F.col("component").alias("large")
+    )
+    apart = (F.col("key") == F.col("large_key")) & (F.col("component") != F.col("large"))
+    # Only documents with a similar member in a shared bucket; the semi-join makes no pairs.
+    similar = buckets.join(held, apart & may_be_similar("doc", "member"), "left_semi")
+    met = similar.join(held.select("large_key", "large").distinct(), apart)
+    met = met.select(F.col("doc.doc_id").alias("doc_id"), "large").distinct()
     met = materialize(met, "outsiders")
     n_blocks = met.groupBy("large").agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("outer_blocks")).join(
         large.select(F.col("component").alias("large"), F.ceil(F.col("members") / BLOCK_ROWS).alias("blocks")), "large"

@@ -64,36 +64,24 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     MapReduce and Beyond", 2014) rewrite the edge set until every vertex points at the
     smallest id of its component, which takes a logarithmic number of rounds rather than
     one round per hop of the graph's diameter. Edges are kept as ``(hi, lo)`` with
-    ``hi > lo``; each round is two partial aggregates and two joins. Returns
-    ``(vertex, component)`` for every vertex of ``edges``, ``component`` being the
-    smallest vertex id of its component.
+    ``hi >= lo``. A round starts by finding each vertex's smallest neighbour; when no vertex
+    has two different ones these are the components, so no round is spent on confirming
+    them. Returns ``(vertex, component)`` for every vertex of ``edges``, ``component``
+    being the smallest vertex id of its component.
     """
-    edges = _cut(edges.select("a", "b"))
-    pairs = edges.select(
-        F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")
-    ).where(F.col("hi") != F.col("lo")).distinct()
-    vertices = edges.select(F.col("a").alias("vertex")).unionByName(edges.select(F.col("b").alias("vertex"))).distinct()
-    current = _cut(pairs)
-    size = current.count()
+    current = _cut(edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")).distinct())
     for _ in range(max_rounds):
+        # A vertex with larger neighbours is its own neighbour as well; a loop is none.
+        neighbour = F.when(F.col("hi") != F.col("lo"), F.col("lo"))
+        ends = current.select(F.explode(F.array("hi", "lo")).alias("vertex"), "lo", neighbour.alias("other"))
+        roots = _cut(ends.groupBy("vertex").agg(F.min("lo").alias("component"), F.max("other").alias("other")))
+        if roots.where(F.col("component") != F.col("other")).isEmpty():
+            return roots.select("vertex", "component")
         # Large star: every edge (hi, lo) is redirected to the smallest neighbour of lo.
-        smallest = current.groupBy("hi").agg(F.min("lo").alias("m")).withColumnRenamed("hi", "lo")
         # Repeated pairs are harmless here: small star ends with a distinct.
-        large = current.join(smallest, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo"))
+        large = current.join(roots, F.col("lo") == F.col("vertex")).select("hi", F.col("component").alias("lo"))
         # Small star: a vertex and its smaller neighbours all attach to the smallest of them.
         smallest = large.groupBy("hi").agg(F.min("lo").alias("m"))
-        attached = large.join(smallest, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo"))
-        small = attached.where(F.col("hi") != F.col("lo")).unionByName(
-            smallest.select("hi", F.col("m").alias("lo"))
-        ).distinct()
-        nxt = _cut(small)
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.join(current, ["hi", "lo"], "left_anti").isEmpty():
-            break
-        current, size = nxt, nxt_size
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
-    root = current.groupBy("hi").agg(F.min("lo").alias("component")).withColumnRenamed("hi", "vertex")
-    return vertices.join(root, "vertex", "left").select(
-        "vertex", F.coalesce("component", "vertex").alias("component")
-    )
+        attached = large.join(smallest, "hi").select(F.explode(F.array("hi", "lo")).alias("hi"), F.col("m").alias("lo"))
+        current = _cut(attached.distinct())
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -297,8 +297,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     firsts = signed.join(classes.select("first_id", *set_key), set_key).where("doc_id = first_id")
 
     buckets = firsts.select("doc_id", F.explode("bands").alias("key"))
-    several = buckets.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low != high")
-    shared = materialize(buckets.join(several, "key").select("key", "doc_id"), "shared-buckets")
+    several = buckets.groupBy("key").count().where("count > 1").select("key")
+    shared = materialize(buckets.join(several, "key", "left_semi"), "shared-buckets")
     candidates = materialize(
         firsts.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select(
             "doc_id", F.struct("doc_id", "n_shingles", "signature").alias("doc")
@@ -307,7 +307,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     sets = materialize(marked_sets(docs, candidates), "candidate-sets")
 
-    components, links = None, None
+    components = None
     for step in range(PIVOT_ROUNDS + 1):
         found = candidates
         if components is not None:
@@ -323,8 +323,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         new = materialize(new, "links")
         if step and new.isEmpty():
             continue
-        links = new if links is None else links.unionByName(new)
-        components = connected_components(links)
+        if components is not None:
+            new = new.unionByName(components.select(F.col("vertex").alias("a"), F.col("component").alias("b")))
+        components = connected_components(new)
 
     by_class = classes.join(components.withColumnRenamed("vertex", "first_id"), "first_id", "left").select(
         *set_key, F.coalesce("component", "first_id").alias("component_id")

@@ -160,6 +160,16 @@ def unmapped_annotation_report(features: DataFrame, lookup: DataFrame) -> DataFr
     )
 
 
+def write_combined_annotations(spark: SparkSession, features: DataFrame, lookup: DataFrame, path: str) -> DataFrame:
+    """Writes the combined annotations and, beside them, how many features found no compound.
+
+    ``path`` gets the tables ``annotations`` and ``unmapped`` (see
+    :func:`unmapped_annotation_report`). Returns the annotations as read back.
+    """
+    publish_table(spark, unmapped_annotation_report(features, lookup), f"{path}/unmapped")
+    return publish_table(spark, combined_annotations(features, lookup), f"{path}/annotations")
+
+
 def inchikey_multi_chebi(structures: DataFrame) -> DataFrame:
     """InChIKeys (non-empty) that map to two or more distinct compound ids."""
     keys = structure_lookup(structures).where(F.col("InChIKey") != "")
@@ -297,9 +307,9 @@ def confident_annotations_from_tables(spark: SparkSession, data_dir: str) -> Dat
 
 
 def combined_annotations_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the combined annotation table and returns it as read back."""
-    combined = combined_annotations(confident_annotations(_alignments(spark, data_dir)), _lookup(spark, data_dir))
-    return publish_table(spark, combined, work_dir(spark, "combined_annotations"))
+    """Writes the combined annotation table and its report; returns the table as read back."""
+    features = confident_annotations(_alignments(spark, data_dir))
+    return write_combined_annotations(spark, features, _lookup(spark, data_dir), work_dir(spark, "combined_annotations"))
 
 
 def unmapped_annotation_report_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -348,9 +348,10 @@ def write_export_tables(
         "quantification": quantification_edges(rows, samples),
     }
     for name, df in tables.items():
+        # Rows of an experiment share files, but a large experiment is split over several tasks.
         (
             df.withColumn(RUN, F.lit(run))
-            .repartition(EXPERIMENT)
+            .hint("rebalance", EXPERIMENT)
             .write.mode("append")
             .partitionBy(EXPERIMENT, RUN)
             .parquet(f"{out_root}/{name}")

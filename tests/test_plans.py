@@ -7,6 +7,8 @@ import io
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from omicsweave.plans import annotations as ann
 from omicsweave.plans import multiomic as mo
@@ -55,9 +57,14 @@ def test_multiset_outputs_shuffle_once_for_the_dedupe(spark, name):
     assert "fasta_headers" not in read_schema and "protein_names" not in read_schema
 
 
+def unpartitioned_windows(plan: str) -> list[str]:
+    """Window definitions whose first item is an order or a frame, so that one task gets all rows."""
+    firsts = re.findall(r"windowspecdefinition\(([^,]*)", plan)
+    return [first for first in firsts if re.search(r" (ASC|DESC) |specifiedwindowframe", first)]
+
+
 def test_windows_are_partitioned(spark):
+    everything = spark.range(5).select(F.row_number().over(Window.orderBy("id")))
+    assert unpartitioned_windows(plan_of(everything))
     for name, run in QUERIES.items():
-        plan = plan_of(run(spark, table_dir("sf0.01")))
-        for line in plan.splitlines():
-            if line.startswith("Arguments:") and "specifiedwindowframe" in line.lower():
-                assert "[]" not in line.split("specifiedwindowframe")[0] or "_bucket" in line, (name, line)
+        assert not unpartitioned_windows(plan_of(run(spark, table_dir("sf0.01")))), name

@@ -92,6 +92,28 @@ def test_export_rerun_replaces_instead_of_duplicating(spark, groups):
     assert y_rows == 2
 
 
+def test_export_splits_a_large_experiment(spark):
+    groups = read_table(spark, table_dir("sf0.01"), "protein_groups")
+    largest = groups.groupBy("experiment_id").count().orderBy(F.desc("count")).first()["experiment_id"]
+    out = tempfile.mkdtemp(prefix="export-")
+    # Small partitions stand in for large data.
+    small = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        pg.protein_group_export(spark, groups, out)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    written = spark.read.parquet(f"{out}/inference").where(F.col("experiment_id") == largest)
+    assert written.select(F.input_file_name()).distinct().count() > 1
+    assert written.count() == pg.inference_edges(groups).where(F.col("experiment_id") == largest).count()
+
+
 def test_approximate_monitors_stay_within_their_bounds(spark):
     groups = read_table(spark, table_dir("sf0.01"), "protein_groups")
     exact = {

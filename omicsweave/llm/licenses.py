@@ -44,11 +44,6 @@ bsd-3-clause | bsd | (?:(?:new|modified|revised) bsd|bsd 3 clause|(?:3|three) cl
 bsd-4-clause | bsd | (?:original bsd|bsd 4 clause|(?:4|four) clause bsd)@
 bsl-1.0 | boost | boost software@(?: version| v)?(?: 1 0)?
 busl-1.1 | business | business source@(?: version| v)? 1 1
-cc-by-4.0 | creative | creative commons attribution(?: 4 0)?(?: international)?@
-cc-by-nc-4.0 | creative | creative commons attribution non ?commercial(?: 4 0)?(?: international)?@
-cc-by-nd-4.0 | creative | creative commons attribution no ?deriv(?:ative)?s(?: 4 0)?(?: international)?@
-cc-by-sa-3.0 | creative | creative commons attribution share ?alike 3 0(?: unported)?@
-cc-by-sa-4.0 | creative | creative commons attribution share ?alike(?: 4 0)?(?: international)?@
 cc0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)?@
 cddl-1.0 | common | common development and distribution@(?: version| v)?(?: 1 0)?
 cecill-2.1 | cecill | cecill(?: free software)?@(?: version| v)?(?: 2 1)?
@@ -100,6 +95,26 @@ zlib | zlib | (?:zlib|zlib libpng)@
 zpl-2.1 | zope | zope public@(?: version| v)?(?: 2 1)?
 """.strip().splitlines()
 
+# Terms of the Creative Commons licenses and their names as words. Without a version the last one is meant.
+CREATIVE_COMMONS = {
+    "by": "attribution",
+    "by-sa": "attribution share ?alike",
+    "by-nc": "attribution non ?commercial",
+    "by-nd": "attribution no ?deriv(?:ative)?s",
+    "by-nc-sa": "attribution non ?commercial share ?alike",
+    "by-nc-nd": "attribution non ?commercial no ?deriv(?:ative)?s",
+}
+CREATIVE_COMMONS_VERSIONS = {"1.0": "1(?: 0)?", "2.0": "2(?: 0)?", "2.5": "2 5", "3.0": "3(?: 0)?", "4.0": "4(?: 0)?"}
+for terms, title in CREATIVE_COMMONS.items():
+    for version, number in CREATIVE_COMMONS_VERSIONS.items():
+        given = f" (?:version |v)?{number}(?: (?:international|unported|generic))?"
+        # The version stands before or after the word "license".
+        places = f"(?:{given}@|@{given}{'|(?: international)?@' if version == '4.0' else ''})"
+        NAMES += [
+            f"cc-{terms}-{version} | creative | creative commons {title}{places}",
+            f"cc-{terms}-{version} | cc by | cc {terms.replace('-', ' ')}{places}",
+        ]
+
 # How a text states a license: priority, score, and the words around its name ({name}) or identifier ({id}).
 STATEMENTS = (
     (5, 1.0, "spdx license identifier {id}"),
@@ -142,7 +157,7 @@ def make_rules() -> list[Rule]:
         }
         for priority, score, form in STATEMENTS:
             # An identifier may be written without the license's name.
-            word = words["id"].split(" ")[0] if "{id}" in form else keyword
+            word = words["id"] if "{id}" in form else keyword
             pattern = f"(?<= )(?:{form.format(**words)})(?= )"
             made.append(Rule(priority, score, label, word.encode(), pattern.encode()))
     return sorted(made, key=lambda rule: -rule.priority)

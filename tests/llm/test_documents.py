@@ -155,6 +155,20 @@ def test_license_phrases_and_labels(spark):
     ]
 
 
+def test_creative_commons_licenses_by_short_and_full_name(spark):
+    texts = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0",
+        "Licensed under CC BY.": "cc-by-4.0",
+        "released under a CC-BY-SA v3.0 license": "cc-by-sa-3.0",
+        "License: CC BY-NC-ND 2.5": "cc-by-nc-nd-2.5",
+        "SPDX-License-Identifier: CC-BY-NC-SA-4.0": "cc-by-nc-sa-4.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa-4.0",
+        "the Creative Commons Attribution License, version 3.0": "cc-by-3.0",
+        "license terms are sent cc by mail": "",
+    }
+    assert [labels for _, labels in rows(scan_licenses(table(spark, list(texts))), "doc_id", "labels")] == list(texts.values())
+
+
 def test_quality_on_held_out_documents(spark):
     rng = np.random.default_rng(1)
     texts = []

@@ -194,7 +194,7 @@ def detect(words: bytes) -> list[Detection]:
 
 
 def scan_text(text: bytes) -> dict:
-    """Phrases, labels, score and detections of one lower-case text that holds "licen"."""
+    """Phrases, labels, score and detections of one lower-case text."""
     words = b" " + b" ".join(WORD.findall(text)) + b" "
     places, base = [], set()
     for phrase, label in PHRASES.items():
@@ -217,6 +217,8 @@ def scan_text(text: bytes) -> dict:
     return out
 
 
+# Every statement has one of these: "license" in some form, or "released under" and the like.
+SIGNS = b"licen", b"under"
 NOTHING = {"n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "", "score": 0.0, "detections": []}
 
 
@@ -237,7 +239,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
                 begins = np.cumsum(is_word[1:] & ~is_word[:-1])
                 ends = np.cumsum([len(text) + 1 for text in part]) - 2
                 n_words = np.diff(np.where(ends >= 0, begins[np.maximum(ends, 0)] if len(begins) else 0, 0), prepend=0)
-                rows = [NOTHING | (scan_text(text) if b"licen" in text else {}) for text in part]
+                rows = [NOTHING | (scan_text(text) if any(sign in text for sign in SIGNS) else {}) for text in part]
                 columns = {name: [row[name] for row in rows] for name in NOTHING}
                 ids = batch.column("doc_id").slice(start, len(part))
                 table = {"doc_id": ids, "n_words": n_words} | columns

@@ -169,6 +169,11 @@ def test_creative_commons_licenses_by_short_and_full_name(spark):
     assert [labels for _, labels in rows(scan_licenses(table(spark, list(texts))), "doc_id", "labels")] == list(texts.values())
 
 
+def test_license_statements_without_the_word_license(spark):
+    texts = ["Released under GPLv3", "Distributed\nunder the terms of Apache 2.0", "buried under the snow"]
+    assert rows(scan_licenses(table(spark, texts)), "doc_id", "labels", "score") == [(0, "gpl-3.0", 0.95), (1, "apache-2.0", 0.95), (2, "", 0.0)]
+
+
 def test_quality_on_held_out_documents(spark):
     rng = np.random.default_rng(1)
     texts = []

@@ -28,7 +28,7 @@ IS_WORD = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 PHRASE_SCORE = 0.5
 
-# Label, keyword and name of each license as words; '@' marks where the word "license" may stand.
+# Label, keyword (part of every spelling) and name of each license as words; '@' marks where the word "license" may stand.
 NAMES = """
 0bsd | bsd | (?:0 clause bsd|zero clause bsd|0bsd)@
 afl-3.0 | academic | academic free@(?: version| v)? 3(?: 0)?
@@ -61,12 +61,14 @@ gpl-3.0 | gpl | (?:gnu )?gpl ?(?:version |v)?3(?: 0)?@
 ipl-1.0 | ibm | ibm public@(?: version| v)?(?: 1 0)?
 isc | isc | isc@
 json | json | json@
-lgpl-2.1 | lesser | (?:gnu )?(?:lesser|library) general public@(?: version| v)? 2(?: 1)?
+lgpl-2.1 | lesser | (?:gnu )?lesser general public@(?: version| v)? 2(?: 1)?
+lgpl-2.1 | library | (?:gnu )?library general public@(?: version| v)? 2(?: 1)?
 lgpl-2.1 | lgpl | (?:gnu )?lgpl ?(?:version |v)?2(?: 1)?@
 lgpl-3.0 | lesser | (?:gnu )?lesser general public@(?: version| v)? 3(?: 0)?
 lgpl-3.0 | lgpl | (?:gnu )?lgpl ?(?:version |v)?3(?: 0)?@
 lppl-1.3 | latex | latex project public@(?: version| v)?(?: 1 3c?)?
-mit | mit | (?:mit|expat)@
+mit | expat | expat@
+mit | mit | mit@
 mit-0 | mit | (?:mit no attribution|mit 0)@
 mpl-1.1 | mozilla | mozilla public@(?: version| v)? 1 1
 mpl-2.0 | mozilla | mozilla public@(?: version| v)? 2(?: 0)?

@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from omicsweave.llm.licenses import scan_licenses
+from omicsweave.llm.licenses import NAMES, scan_licenses
 from omicsweave.llm.minhash_dedup import near_duplicates
 from omicsweave.llm.mixing import mix_sources, source_targets
 from omicsweave.llm.packing import pack_documents, plan_sequences
@@ -174,6 +174,23 @@ def test_license_statements_without_the_word_license(spark):
     assert rows(scan_licenses(table(spark, texts)), "doc_id", "labels", "score") == [(0, "gpl-3.0", 0.95), (1, "apache-2.0", 0.95), (2, "", 0.0)]
 
 
+def spellings(pattern):
+    """All texts that a pattern of literals, optional parts and groups of alternatives matches."""
+    group = re.search(r"\(\?:([^()]*)\)(\??)|([^()])\?", pattern)
+    if not group:
+        return {pattern}
+    choices = group[1].split("|") if group[3] is None else [group[3], ""]
+    # Optional characters inside a group are resolved once the group itself is.
+    return {text for choice in [*choices, *[""] * bool(group[2])] for text in spellings(pattern[: group.start()] + choice + pattern[group.end() :])}
+
+
+def test_license_keywords_stand_in_every_spelling(spark):
+    for label, keyword, name in (line.split(" | ") for line in NAMES):
+        assert all(keyword in text for text in spellings(name)), (label, name)
+    texts = ["GNU Library General Public License version 2", "Expat License"]
+    assert rows(scan_licenses(table(spark, texts)), "doc_id", "labels") == [(0, "gpl,lgpl-2.1"), (1, "mit")]
+
+
 def test_quality_on_held_out_documents(spark):
     rng = np.random.default_rng(1)
     texts = []

@@ -2,8 +2,8 @@
 
 A regular expression proposes the spans of each kind, a check of their digits confirms them
 (Luhn for payment cards, modulo 97 for bank accounts, ranges for addresses and phone
-numbers), and words shortly before a span raise its score. Kinds that a pattern alone
-cannot tell from other text count only with such a word.
+numbers), and words shortly before a span, or before the list it stands in, raise its score.
+Kinds that a pattern alone cannot tell from other text count only with such a word.
 """
 
 from __future__ import annotations
@@ -101,8 +101,11 @@ KINDS = (
     ),
 )
 BASE_KINDS = ("email", "ip", "card", "phone")
-# A word of context within this many characters before a span adds this much to its score.
+# A word of context within this many characters before a span, but after the previous match of
+# its kind, adds this much to its score.
 CONTEXT_CHARS, CONTEXT_SCORE, LEAST_SCORE = 40, 0.3, 0.5
+# Between the members of a list, which share the context of the first.
+LIST_GAP = r"^[\s,;/|&+]*(?:(?:and|or)\s+)?$"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -124,14 +127,25 @@ def cut_text(text: Column, kind: Kind) -> Column:
             F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("before"), match.alias("found")))
         )
 
-    def score(part: Column) -> Column:
+    def mark(part: Column) -> Column:
         near = F.lower(F.right(part["before"], F.lit(CONTEXT_CHARS))).rlike(rf"\b(?:{kind.context})")
-        value = F.when(near, min(1.0, kind.score + CONTEXT_SCORE)).otherwise(kind.score)
-        confirmed = part["found"].isNotNull() & kind.confirm(part["found"]) & (value >= LEAST_SCORE)
-        return F.struct(part["before"], part["found"], F.when(confirmed, value).alias("score"))
+        holds = part["found"].isNotNull() & kind.confirm(part["found"])
+        sign = F.when(near, "c").when(F.lower(part["before"]).rlike(LIST_GAP), "l").otherwise("s")
+        return F.when(holds, sign).otherwise("-")
+
+    def score(parts: Column) -> Column:
+        # One sign per part: with context, next in a list, single, not confirmed. Context passes on along a list.
+        signs = F.regexp_replace(F.array_join(F.transform(parts, mark), ""), r"(c|(?!^)\G)l", "$1c")
+        high, low = min(1.0, kind.score + CONTEXT_SCORE), kind.score if kind.score >= LEAST_SCORE else None
+
+        def scored(part: Column, sign: Column) -> Column:
+            value = F.when(sign == "c", F.lit(high)).when(sign != "-", F.lit(low).cast("double"))
+            return F.struct(part["before"], part["found"], value.alias("score"))
+
+        return F.zip_with(parts, F.split(signs, "(?<=.)(?=.)"), scored)
 
     possible = text.contains(kind.needs) if kind.needs else text.rlike("[0-9]")
-    return F.transform(F.when(possible, bind(matches, align)).otherwise(whole), score)
+    return bind(F.when(possible, bind(matches, align)).otherwise(whole), score)
 
 
 def spans_of(text: Column, kind: Kind) -> Column:

@@ -143,6 +143,21 @@ def test_personal_data_spans_and_redaction(spark):
     assert clean[4] is None and clean[6] == "clean text"
 
 
+def test_members_of_a_list_share_its_context(spark):
+    # Invented numbers.
+    texts = [
+        "SSN: 123-45-6789, 987-65-4321\n111-22-3333 and 222-33-4444; part 333-44-5555, 444-55-6666", "123-45-6789, 987-65-4321",
+        "123-45-6789, ssn 987-65-4321", "ssn " + "123-45-6789, " * 3000,
+    ]
+    found = dict(rows(find_personal_data(table(spark, texts)), "doc_id", "findings"))
+    places = {doc_id: [(s["start"], s["score"]) for s in spans if s["kind"] == "national_id"] for doc_id, spans in found.items()}
+    assert places[0] == [(5, 0.6), (18, 0.6), (30, 0.6), (46, 0.6)]
+    assert places[1] == [] and places[2] == [(17, 0.6)] and len(places[3]) == 3000
+    clean = dict(rows(redact_personal_data(table(spark, texts)), "doc_id", "text"))
+    assert clean[0] == "SSN: [national_id], [national_id]\n[national_id] and [national_id]; part 333-44-5555, 444-55-6666"
+    assert clean[1] == texts[1]
+
+
 def test_license_phrases_and_labels(spark):
     texts = [
         "Licensed under the GNU General Public License, version 3.", "MIT\nLicense! mit-license", "permit license", None, "",

@@ -25,9 +25,17 @@ LEAST_QUALITY = 0.7
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents that the classifier, trained on the labels table, scores below the limit."""
+    """Drops documents that the classifier, trained on the labels table, scores below the limit.
+
+    What cannot be judged stays: texts without words, and all documents if there is nothing
+    to learn from.
+    """
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
-    return docs.where(quality_score(train_quality_model(docs, labels), F.col("text")) >= LEAST_QUALITY)
+    model = train_quality_model(docs, labels)
+    if not (model.bias or model.weights.any()):
+        return docs
+    has_words = F.coalesce(F.col("text").rlike(r"(?U)\S"), F.lit(False))
+    return docs.where(~has_words | (quality_score(model, F.col("text")) >= LEAST_QUALITY))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+from corpus_pipeline import keep_good_texts
 from omicsweave.llm.licenses import NAMES, scan_licenses
 from omicsweave.llm.minhash_dedup import near_duplicates
 from omicsweave.llm.mixing import mix_sources, source_targets
@@ -219,6 +220,14 @@ def test_quality_on_held_out_documents(spark):
     assert scored.where("score is null or score < 0 or score > 1").isEmpty()
 
 
+def test_texts_that_cannot_be_judged_stay(spark, tmp_path):
+    texts = [f"bad words {i}" for i in range(40)] + [None, "", " \n"]
+    for name, labels, want in (("bad", [(i, 0) for i in range(40)], [40, 41, 42]), ("none", [], list(range(43)))):
+        spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / name / "labels.parquet"))
+        kept = keep_good_texts(spark, table(spark, texts), str(tmp_path / name))
+        assert rows(kept, "doc_id") == [(i,) for i in want]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     base = [f"t{i}" for i in range(60)]

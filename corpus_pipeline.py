@@ -41,15 +41,17 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops all near-duplicates of a document but the one with the smallest id.
 
-    Of rows that share an id one stays.
+    Rows that share an id but not a text count as documents of their own, so that no text
+    goes with another one's copy.
     """
-    groups = materialize(near_duplicates(docs), "duplicate-groups")
-    unique = docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    if not repeated.isEmpty():
-        single = unique.join(repeated, "doc_id", "left_anti")
-        unique = single.unionByName(unique.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
-    return unique.select(docs.columns)
+    rows = docs.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("doc"))
+    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        # Numbers in the order of the ids take their place.
+        number = F.when(F.col("row_id").isNotNull(), F.monotonically_increasing_id())
+        rows = materialize(rows.orderBy("row_id", F.xxhash64("doc.text")).select(number.alias("row_id"), "doc"), "numbered-rows")
+    groups = materialize(near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "doc.text")), "duplicate-groups")
+    dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row_id"))
+    return rows.join(dropped, "row_id", "left_anti").select("doc.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

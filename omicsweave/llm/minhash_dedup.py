@@ -281,6 +281,18 @@ def links_to_large(buckets: DataFrame, large: DataFrame, components: DataFrame,
     return outer.cogroup(inner).applyInPandas(compare, "a long, b long")
 
 
+def links_within_documents(rows: DataFrame, classes: DataFrame) -> DataFrame | None:
+    """Links between the classes of documents whose rows hold different sets; None if there are none."""
+    set_key = ["set_high", "set_low"]
+    bounds = rows.groupBy("doc_id").agg(*(f(name).alias(f"{f.__name__}_{name}") for name in set_key for f in (F.min, F.max)))
+    several = bounds.where("min_set_high != max_set_high or min_set_low != max_set_low").select("doc_id")
+    if several.isEmpty():
+        return None
+    held = materialize(rows.join(several, "doc_id", "left_semi").join(classes, set_key).select("doc_id", "first_id").distinct(), "shared-ids")
+    least = held.groupBy("doc_id").agg(F.min("first_id").alias("a"))
+    return held.join(least, "doc_id").where("a != first_id").select("a", F.col("first_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Groups documents whose shingle sets are similar; one row per row of ``docs``.
 
@@ -320,6 +332,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             large = components.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") >= LARGE)
             new = confirmed(open_pairs(buckets.join(large, "component", "left_anti")), sets)
             new = new.unionByName(links_to_large(buckets, large, components, sets))
+        if step == 0 and (within := links_within_documents(signed.where(usable), classes)) is not None:
+            new = new.unionByName(within)
         new = materialize(new, "links")
         if step and new.isEmpty():
             continue

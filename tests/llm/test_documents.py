@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_good_texts
+from corpus_pipeline import keep_good_texts, keep_one_of_each_group
 from omicsweave.llm.licenses import NAMES, scan_licenses
 from omicsweave.llm.minhash_dedup import near_duplicates
 from omicsweave.llm.mixing import mix_sources, source_targets
@@ -252,6 +252,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert rows(near_duplicates(table(spark, texts)), "doc_id", "n_shingles", "component_id", "kept") == want
 
 
+def test_rows_that_share_an_id_but_not_a_text(spark):
+    a, b = "one text of some words here", "another text that has nothing in common"
+    docs = table(spark, [a, a, b, b, "alone", None, a], ids=[3, 5, 5, 8, 9, 9, None])
+    groups = rows(near_duplicates(docs), "doc_id", "component_id", "kept")
+    assert groups == [(3, 3, True), (5, 3, False), (5, 3, False), (8, 3, False), (9, 9, True), (9, 9, True), (None, None, True)]
+    kept = keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert rows(kept, "doc_id", "text") == [(3, a), (5, b), (9, "alone"), (9, None), (None, a)]
+
+
 def test_operators_accept_empty_tables_and_missing_ids(spark):
     tokenizer_json = read_tokenizer(None, "word_bpe_49k.json")
     labels = spark.createDataFrame([], "doc_id long, quality int")

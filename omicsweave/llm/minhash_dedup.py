@@ -45,7 +45,7 @@ LARGE, BLOCK_ROWS = 64, 500
 MARKS = 1 << 26
 
 SIGNATURES = "doc_id long, n_shingles long, set_high long, set_low long, signature array<long>, bands array<long>"
-MAX_KEPT_WORDS = 400_000
+MAX_KEPT_WORDS = 100_000
 
 
 class WordHashes(dict):

@@ -18,36 +18,35 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omicsweave.llm.storage import materialize
+from omicsweave.llm.storage import materialize, number_rows
 from omicsweave.sources.tables import read_table
 
 WORDS = r"[^\x20\x09-\x0D]+"
 # Documents whose probabilities one call moves; a large source is spread over many groups.
 GROUP_ROWS = 1000
-# One row per source is gathered to share out the targets.
-MAX_SOURCES = 1_000_000
 
 
-def source_targets(sizes: dict[str | None, int], weights: Iterable[float], cap: float) -> dict[str | None, float]:
-    """Shares the total size by weight; no source gets more than ``cap`` times its own size.
+def source_targets(sizes: DataFrame, weights: Iterable[float], cap: float) -> DataFrame:
+    """Adds ``target`` to ``sizes`` (``source``, ``source_size``): the total size shared by weight.
 
-    Sources take the repeating ``weights`` in code-point order, a missing source last. What
-    capped sources leave is shared among the others by weight until none exceeds its cap.
+    Sources take the repeating ``weights`` in code-point order, a missing source last. None
+    gets more than ``cap`` times its own size; what capped sources leave is shared among the
+    others by weight until none exceeds its cap.
     """
-    weights = list(weights)
-    ordered = sorted(sizes, key=lambda name: (name is None, name or ""))
-    weight = {name: weights[i % len(weights)] for i, name in enumerate(ordered)}
-    targets: dict[str | None, float] = {}
-    open_sources, rest = ordered, float(sum(sizes.values()))
-    while open_sources:
-        unit = rest / sum(weight[name] for name in open_sources)
-        above = [name for name in open_sources if unit * weight[name] > cap * sizes[name]]
-        if not above:
-            return targets | {name: unit * weight[name] for name in open_sources}
-        targets |= {name: float(cap * sizes[name]) for name in above}
-        rest -= sum(targets[name] for name in above)
-        open_sources = [name for name in open_sources if name not in targets]
-    return targets
+    weights = [float(weight) for weight in weights]
+    place = (F.col("position") % len(weights) + 1).cast("int")
+    weighted = number_rows(sizes, F.asc_nulls_last("source")).withColumn("weight", F.element_at(F.array(*map(F.lit, weights)), place))
+    unit, rest = 0.0, F.lit(0.0)
+    while True:
+        # What one unit of weight gets if exactly the sources above their cap at the last unit are capped.
+        capped = F.lit(unit) * F.col("weight") > cap * F.col("source_size")
+        rest = F.sum(F.col("source_size") - F.when(capped, cap * F.col("source_size")).otherwise(0))
+        size, weight = weighted.agg(rest, F.sum(F.when(~capped, F.col("weight")))).first()
+        if not weight or size / weight <= unit:
+            break
+        unit = size / weight
+    target = F.least(F.lit(unit) * F.col("weight"), cap * F.col("source_size"))
+    return weighted.withColumn("target", target.cast("double")).drop("position", "weight")
 
 
 def fly(probabilities: np.ndarray, sizes: np.ndarray, seed: int) -> np.ndarray:
@@ -116,14 +115,7 @@ def mix_sources(docs: DataFrame, weights: Iterable[float] = (5, 2, 1), cap: floa
     )
     sized = materialize(sized, "mix-sizes")
     per_source = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
-    totals = per_source.limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources: group them first")
-    targets = source_targets({row["source"]: row["source_size"] for row in totals}, weights, cap)
-    shares = spark.createDataFrame(
-        [(row["source"], row["source_size"], row["n"], targets[row["source"]]) for row in totals],
-        "source string, source_size long, n long, target double",
-    )
+    shares = materialize(source_targets(per_source, weights, cap), "mix-targets")
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     units = (
         sized.join(shares.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
@@ -135,6 +127,8 @@ def mix_sources(docs: DataFrame, weights: Iterable[float] = (5, 2, 1), cap: floa
 
     def flight(last: bool):
         def decide(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+            if key[1] == 0 and not last:
+                return rows
             rows = rows.sort_values(["doc_id", "size"], kind="stable").reset_index(drop=True)
             p, sizes = rows["p"].to_numpy(), rows["size"].to_numpy(float)
             flown = fly(p, sizes, zlib.crc32(repr((key[0], int(key[1]))).encode()))
@@ -143,8 +137,10 @@ def mix_sources(docs: DataFrame, weights: Iterable[float] = (5, 2, 1), cap: floa
 
         return decide
 
-    # Each round leaves at most two open documents per group, which meet in fewer groups.
-    groups = max((-(-row["n"] // GROUP_ROWS) for row in totals), default=1)
+    # Each round leaves at most two open documents per group, which meet in fewer groups. The
+    # first group of each source stays open until the last round, where its documents make up
+    # for what the others left, however large the source is.
+    groups = -(-(shares.agg(F.max("n")).first()[0] or 1) // GROUP_ROWS)
     decided = []
     while True:
         last = groups <= 1
@@ -154,7 +150,8 @@ def mix_sources(docs: DataFrame, weights: Iterable[float] = (5, 2, 1), cap: floa
         if last:
             break
         groups = -(-groups * 2 // GROUP_ROWS)
-        units = units.where(open_units).withColumn("bucket", F.pmod(F.xxhash64("bucket"), F.lit(groups)))
+        dealt = F.when(F.col("bucket") > 0, F.pmod(F.xxhash64("bucket"), F.lit(groups))).otherwise(0)
+        units = units.where(open_units).withColumn("bucket", dealt.cast("long"))
     mixed = decided[0]
     for more in decided[1:]:
         mixed = mixed.unionByName(more)

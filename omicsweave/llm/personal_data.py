@@ -104,6 +104,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 # A word of context within this many characters before a span, but after the previous match of
 # its kind, adds this much to its score.
 CONTEXT_CHARS, CONTEXT_SCORE, LEAST_SCORE = 40, 0.3, 0.5
+# Parts of a text whose spans are added up together.
+BLOCK_PARTS = 500
 # Between the members of a list, which share the context of the first.
 LIST_GAP = r"^[\s,;/|&+]*(?:(?:and|or)\s+)?$"
 
@@ -159,7 +161,17 @@ def spans_of(text: Column, kind: Kind) -> Column:
         spans = F.when(part["score"].isNotNull(), F.concat(done["spans"], F.array(span))).otherwise(done["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    return F.aggregate(cut_text(text, kind), F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda done: done["spans"])
+    def add_block(done: Column, block: Column) -> Column:
+        added = F.aggregate(block, F.struct(done["at"].alias("at"), nothing.alias("spans")), add)
+        return bind(added, lambda new: F.struct(new["at"].alias("at"), F.concat(done["spans"], new["spans"]).alias("spans")))
+
+    def in_blocks(parts: Column) -> Column:
+        # Each span copies those before it in its block only.
+        blocks = F.sequence(F.lit(1), F.size(parts), F.lit(BLOCK_PARTS))
+        return F.transform(blocks, lambda first: F.slice(parts, first, BLOCK_PARTS))
+
+    start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
+    return F.aggregate(bind(cut_text(text, kind), in_blocks), start, add_block, lambda done: done["spans"])
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

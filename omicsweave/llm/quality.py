@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from omicsweave.llm.token_ids import text_slices
 from omicsweave.sources.tables import read_table
 
 # Runs of letters, of digits and of other signs are words: "THE!!" is two.
@@ -28,7 +29,9 @@ N_WEIGHTS = 1 << 18
 REPEATS = np.array([0x0123456789ABCDEF, 0x7EDCBA9876543210], np.uint64)
 # Brings shares of a text to the size of features that are there or not.
 SHARE_SCALE = 20.0
-MAX_KEPT_WORDS = 400_000
+# Words whose hashes a worker keeps, and characters of the texts that it takes apart at once.
+MAX_KEPT_WORDS = 100_000
+SLICE_CHARACTERS = 500_000
 
 
 class WordHashes(dict):
@@ -85,13 +88,14 @@ class Learning:
 
 def learn(texts: list[str | None], labels: np.ndarray, settings: Learning) -> np.ndarray:
     """Follow-the-regularised-leader over the texts in order; returns the weights, the bias last."""
-    places, text = ngram_places(texts, WordHashes())
-    order = np.argsort(text, kind="stable")
-    ends = np.cumsum(np.bincount(text, minlength=len(texts)))
-    examples = []
-    for found in np.split(places[order], ends[:-1]):
-        index, counts = np.unique(found, return_counts=True)
-        examples.append((np.append(index, N_WEIGHTS), np.append(SHARE_SCALE * counts / max(1, len(found)), 1.0)))
+    examples, hashes = [], WordHashes()
+    for first, last in text_slices(texts, SLICE_CHARACTERS):
+        places, text = ngram_places(texts[first:last], hashes)
+        order = np.argsort(text, kind="stable")
+        ends = np.cumsum(np.bincount(text, minlength=last - first))
+        for found in np.split(places[order], ends[:-1]):
+            index, counts = np.unique(found, return_counts=True)
+            examples.append((np.append(index, N_WEIGHTS), np.append(SHARE_SCALE * counts / max(1, len(found)), 1.0)))
     z, n = np.zeros(N_WEIGHTS + 1), np.zeros(N_WEIGHTS + 1)
 
     def weights(index: np.ndarray | slice) -> np.ndarray:
@@ -122,7 +126,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, settings: Learning =
         .limit(settings.max_texts)
     )
     shard = F.pmod(F.xxhash64("doc_id", F.lit("shard")), F.lit(settings.shards))
-    examples = docs.select("doc_id", "text").join(chosen, "doc_id").withColumn("shard", shard)
+    # The ids chosen are few by their bound, so only their texts are moved.
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn("shard", shard)
 
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id", ignore_index=True)
@@ -145,7 +150,7 @@ def quality_score(model: QualityModel, text: Column) -> Column:
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashes = WordHashes()
         for texts in batches:
-            parts = [model.scores(texts.iloc[i : i + 1000].tolist(), hashes) for i in range(0, len(texts), 1000)]
+            parts = [model.scores(texts.iloc[a:b].tolist(), hashes) for a, b in text_slices(texts, SLICE_CHARACTERS)]
             yield pd.Series(np.concatenate(parts) if parts else np.zeros(0))
 
     return score(text.cast("string"))

@@ -19,9 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from omicsweave.llm.token_ids import MAX_KEPT_WORDS, PLAIN, UNIT, byte_letters, read_tokenizer, text_slices
+from omicsweave.llm.token_ids import MAX_KEPT_CHARACTERS, PLAIN, UNIT, byte_letters, read_tokenizer, text_slices
 from omicsweave.sources.tables import read_table
 
+# Characters whose words are merged together.
+SLICE = 2_000_000
 COUNTS = "doc_id long, n_bytes long, n_tokens long, over_limit boolean"
 
 
@@ -84,6 +86,7 @@ class TokenCounter(dict):
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
+        self.characters = 0
         spec = json.loads(tokenizer_json)
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.merger = PairMerger(spec["model"])
@@ -114,11 +117,13 @@ class TokenCounter(dict):
         ends = np.cumsum([0, *map(len, pieces)])
         totals = np.diff(np.append(0, np.cumsum(counts))[ends]) + np.array(specials, np.int64)
         self.update(zip(units, totals.tolist()))
+        self.characters += sum(map(len, units))
 
     def count(self, texts: list[str | None]) -> np.ndarray:
         units = [UNIT.findall(text or "") for text in texts]
-        if len(self) > MAX_KEPT_WORDS:
+        if self.characters > MAX_KEPT_CHARACTERS:
             self.clear()
+            self.characters = 0
         self.learn(set(chain.from_iterable(units)) - self.keys())
         return np.array([sum(map(self.__getitem__, found)) for found in units], np.int64)
 
@@ -136,7 +141,7 @@ def token_counts(docs: DataFrame, tokenizer_json: str, limit: int) -> DataFrame:
         for batch in batches:
             column = batch.column("text")
             texts = column.to_pylist()
-            tokens = np.concatenate([counter.count(texts[a:b]) for a, b in text_slices(texts)] or [np.zeros(0, np.int64)])
+            tokens = np.concatenate([counter.count(texts[a:b]) for a, b in text_slices(texts, SLICE)] or [np.zeros(0, np.int64)])
             n_bytes = pc.fill_null(pc.binary_length(column), 0).cast(pa.int64())
             yield pa.RecordBatch.from_pydict(
                 {"doc_id": batch.column("doc_id"), "n_bytes": n_bytes, "n_tokens": tokens, "over_limit": tokens > limit}

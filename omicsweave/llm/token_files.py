@@ -118,7 +118,8 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
                     }
                 )
 
-    return manifest.repartition("shard").mapInArrow(read, DOCUMENTS)
+    # The manifest is tiny but its files are not: each is read by a task of its own.
+    return manifest.repartitionByRange(max(1, manifest.count()), "shard").mapInArrow(read, DOCUMENTS)
 
 
 def token_files_from_tables(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:

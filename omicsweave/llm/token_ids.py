@@ -30,8 +30,10 @@ UNIT = re.compile(
 )
 PLAIN = re.compile(f"[{LETTERS}]+")
 
-# Words kept by one worker before it starts afresh, which bounds its memory to some 200 MB.
-MAX_KEPT_WORDS = 1_000_000
+# A worker keeps stretches of up to this length and starts afresh once they hold so many
+# characters, or ids, together, which bounds what it keeps to some 30 MB.
+MAX_KEPT_LENGTH = 64
+MAX_KEPT_CHARACTERS = 1_000_000
 
 
 def read_tokenizer(path: str | None, name: str) -> str:
@@ -63,6 +65,11 @@ class WordEncoder(dict):
         # Special tokens that hold white space must not be cut: then texts go to the library whole.
         spaced = any(re.search(f"[{SPACE}]", token["content"]) for token in spec["added_tokens"])
         self.unit = re.compile("(?s).+") if spaced else UNIT
+        self.forget()
+
+    def forget(self) -> None:
+        self.clear()
+        self.characters = 0
         self.ids = array("I")
         self.ends = array("q", [0])
 
@@ -77,20 +84,22 @@ class WordEncoder(dict):
             self.ids.extend([token.id for token in self.tokenizer.model.tokenize(symbols)])
         else:
             self.ids.extend(self.tokenizer.encode(unit, add_special_tokens=False).ids)
-        self[unit] = number = len(self)
+        number = len(self.ends) - 1
         self.ends.append(len(self.ids))
+        if len(unit) <= MAX_KEPT_LENGTH:
+            self[unit] = number
+            self.characters += len(unit)
         return number
 
     def encode(self, texts: list[str | None], end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each text (null: empty) followed by ``end_id``, and the end of each."""
-        if len(self) > MAX_KEPT_WORDS:
-            self.clear()
-            self.ids, self.ends = array("I"), array("q", [0])
+        if max(self.characters, len(self.ids)) > MAX_KEPT_CHARACTERS:
+            self.forget()
         units = [self.unit.findall(text or "") for text in texts]
         counts = np.fromiter(map(len, units), np.int64, len(units))
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(units)), np.int64, counts.sum())
         # The end id stands as one more stretch behind the units of each text.
-        numbers = np.insert(numbers, np.cumsum(counts), len(self))
+        numbers = np.insert(numbers, np.cumsum(counts), len(self.ends) - 1)
         ends = np.append(np.array(self.ends), len(self.ids) + 1)
         lengths = ends[numbers + 1] - ends[numbers]
         stops = np.cumsum(lengths)
@@ -108,7 +117,7 @@ def worker_encoder(tokenizer_json: str) -> WordEncoder:
     return getattr(kept, key)
 
 
-def text_slices(texts: list[str | None], size: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def text_slices(texts: list[str | None], size: int = 500_000) -> Iterator[tuple[int, int]]:
     """Ranges of rows whose texts hold about ``size`` characters together, at least one row each."""
     start = held = 0
     for row, text in enumerate(texts):

@@ -17,7 +17,7 @@ from omicsweave.llm.mixing import mix_sources
 from omicsweave.llm.packing import pack_documents
 from omicsweave.llm.personal_data import redact_personal_data
 from omicsweave.llm.quality import held_out, quality_score, train_quality_model
-from omicsweave.llm.storage import materialize
+from omicsweave.llm.storage import materialize, number_rows
 from omicsweave.llm.token_ids import read_tokenizer
 from omicsweave.sources.tables import read_table
 
@@ -38,20 +38,29 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return docs.where(~has_words | (quality_score(model, F.col("text")) >= LEAST_QUALITY))
 
 
+def with_row_ids(docs: DataFrame) -> DataFrame:
+    """The documents as ``doc`` beside a ``row_id`` that no two of them share.
+
+    That is their own id, or if ids are missing or repeated, their number in the order of ids.
+    """
+    rows = docs.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("doc"))
+    if docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty():
+        return rows
+    return number_rows(rows, F.col("row_id"), F.xxhash64("doc")).select(F.col("position").alias("row_id"), "doc")
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops all near-duplicates of a document but the one with the smallest id.
 
     Rows that share an id but not a text count as documents of their own, so that no text
     goes with another one's copy.
     """
-    rows = docs.select(F.col("doc_id").alias("row_id"), F.struct("*").alias("doc"))
-    if not docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
-        # Numbers in the order of the ids take their place.
-        number = F.when(F.col("row_id").isNotNull(), F.monotonically_increasing_id())
-        rows = materialize(rows.orderBy("row_id", F.xxhash64("doc.text")).select(number.alias("row_id"), "doc"), "numbered-rows")
-    groups = materialize(near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "doc.text")), "duplicate-groups")
+    rows = with_row_ids(docs)
+    compared = rows.select(F.when(F.col("doc.doc_id").isNotNull(), F.col("row_id")).alias("doc_id"), "doc.text")
+    groups = materialize(near_duplicates(compared), "duplicate-groups")
     dropped = groups.where(~F.col("kept")).select(F.col("doc_id").alias("row_id"))
-    return rows.join(dropped, "row_id", "left_anti").select("doc.*")
+    # Decisions grow with the corpus, so they meet the texts by a shuffle at every size.
+    return rows.join(dropped.hint("merge"), "row_id", "left_anti").select("doc.*")
 
 
 def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,11 +71,13 @@ def redact(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeats and drops documents so that the sources reach their target weights.
 
-    A document that enters the mix twice stands in two rows.
+    A document that enters the mix twice stands in two rows. Every row is decided apart, also
+    those without an id and those that share one.
     """
-    copies = mix_sources(docs).select(F.col("doc_id").alias("mixed_id"), "copies").dropDuplicates(["mixed_id"]).where("copies > 0")
-    mixed = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("mixed_id")))
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(docs.columns)
+    rows = with_row_ids(docs)
+    mixed = mix_sources(rows.select(F.col("row_id").alias("doc_id"), "doc.source", "doc.text"))
+    copies = mixed.where("copies > 0").select(F.col("doc_id").alias("row_id"), F.sequence(F.lit(1).cast("long"), "copies").alias("copies"))
+    return rows.join(copies.hint("merge"), "row_id").select("doc", F.explode("copies")).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

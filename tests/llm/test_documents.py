@@ -5,13 +5,15 @@ from __future__ import annotations
 import hashlib
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from corpus_pipeline import keep_good_texts, keep_one_of_each_group
+from corpus_pipeline import keep_good_texts, keep_one_of_each_group, mix, run, with_row_ids
+from omicsweave.llm import mixing, token_ids
 from omicsweave.llm.licenses import NAMES, scan_licenses
 from omicsweave.llm.minhash_dedup import near_duplicates
 from omicsweave.llm.mixing import mix_sources, source_targets
@@ -101,7 +103,9 @@ def test_plans_use_nearly_as_few_sequences_as_possible(low, high):
 
 
 def test_mix_meets_targets_and_repeats(spark):
-    assert source_targets({"b": 100, "a": 10, None: 90}, (5, 2, 1), 3) == {"a": 30.0, "b": pytest.approx(340 / 3), None: pytest.approx(170 / 3)}
+    sizes = spark.createDataFrame([("b", 100), ("a", 10), (None, 90)], "source string, source_size long")
+    targets = {row["source"]: row["target"] for row in source_targets(sizes, (5, 2, 1), 3).collect()}
+    assert targets == {"a": 30.0, "b": pytest.approx(340 / 3), None: pytest.approx(170 / 3)}
     rng = np.random.default_rng(4)
     texts = ["w " * n for n in rng.integers(0, 60, 1500)] + [None]
     sources = ["a", "b", None] * 500 + ["b"]
@@ -113,6 +117,61 @@ def test_mix_meets_targets_and_repeats(spark):
     assert rows(first, "doc_id", "taken") == rows(again, "doc_id", "taken")
 
 
+def test_mix_is_as_close_for_large_sources(spark, monkeypatch):
+    """Sources of one and of many groups meet their targets alike, with some documents far longer than others."""
+    monkeypatch.setattr(mixing, "GROUP_ROWS", 60)
+    rng = np.random.default_rng(6)
+    sizes = np.where(rng.random(2500) < 0.02, 3000, rng.integers(1, 60, 2500))
+    sources = ["a"] * 50 + ["b"] * 450 + ["c"] * 2000
+    mixed = mix_sources(table(spark, ["w " * int(n) for n in sizes], sources))
+    got = mixed.groupBy("source").agg({"taken": "sum", "target": "max"}).collect()
+    assert len(got) == 3 and all(abs(r["sum(taken)"] - r["max(target)"]) <= 10 for r in got)
+
+
+def test_mixing_stage_decides_every_row(spark):
+    """Rows without an id and rows that share one enter the mix as often as they were chosen."""
+    texts = [f"text {'w ' * (i % 9)}{i}" for i in range(300)]
+    ids = [None if i % 3 == 0 else i // 2 for i in range(300)]
+    docs = table(spark, texts, ["a", "b"] * 150, ids)
+    chosen = mix_sources(with_row_ids(docs).select(F.col("row_id").alias("doc_id"), "doc.source", "doc.text")).agg(F.sum("copies")).first()[0]
+    mixed = mix(spark, docs, "")
+    assert mixed.columns == docs.columns and mixed.count() == chosen
+    words = {row["source"]: row["n"] for row in mixed.groupBy("source").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n")).collect()}
+    total = sum(len(text.split()) for text in texts)
+    assert abs(words["a"] - total * 5 / 7) <= 3 and abs(words["b"] - total * 2 / 7) <= 3
+    assert mixed.where("doc_id is null").count() > 50
+
+
+def test_pipeline_from_documents_to_sequences(spark, tmp_path):
+    rng = np.random.default_rng(7)
+    made = [" ".join("".join(rng.choice(list("abcdefg"), 4)) for _ in range(60)) for _ in range(80)]
+    texts = [*made, *made[:10], *[text.replace(" ", "!! ") for text in made[:40]], None, "mail ann.b@mail.example.org " + made[3][:99]]
+    docs = table(spark, texts, ["a", "b"] * 66)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = [(i, int(i < 90)) for i in range(130)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    packed = run(spark, str(tmp_path)).collect()
+    used = {row["doc_id"] for row in packed}
+    # Copies and texts of low quality are gone; at most one sequence more than full ones would need.
+    assert len(used & set(range(80))) > 60 and not used & set(range(80, 130))
+    held = Counter()
+    for row in packed:
+        held[row["sequence_id"]] += row["length"]
+    assert max(held.values()) <= 2048 and len(held) <= -(-sum(held.values()) // 2048) + 1
+
+
+def test_long_stretches_are_not_kept(monkeypatch):
+    monkeypatch.setattr(token_ids, "MAX_KEPT_CHARACTERS", 100)
+    tokenizer_json = read_tokenizer(None, "word_bpe_49k.json")
+    encoder, tokenizer = token_ids.WordEncoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    texts = ["x" * 70 + " a1 " + "x" * 70, "one two", "three " * 30, "four-five " + "y1" * 200]
+    for text in texts * 2:
+        ids, ends = encoder.encode([text, None], 7)
+        want = tokenizer.encode(text, add_special_tokens=False).ids
+        assert ids.tolist() == [*want, 7, 7] and ends.tolist() == [len(want) + 1, len(want) + 2]
+        assert all(len(unit) <= 64 for unit in encoder)
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Invented addresses and numbers; the card passes its checksum, the second one does not.
     texts = [

@@ -6,8 +6,10 @@ import pytest
 
 from omicsweave.plans import annotations as ann
 from omicsweave.plans import annotations_sql as ann_sql
+from omicsweave.plans import library_match as lm
 from omicsweave.plans import multiomic as mo
 from omicsweave.plans import multiomic_sql as mo_sql
+from omicsweave.plans import protein_inference as pi
 from omicsweave.plans import proteomics as pg
 from omicsweave.plans import proteomics_sql as pg_sql
 from omicsweave.plans import reaction_graph as rg
@@ -15,6 +17,8 @@ from omicsweave.plans import reaction_graph_sql as rg_sql
 from tests.conftest import assert_same_rows, duck_connection, table_dir
 
 CASES = {
+    "protein_inference": (pi.protein_inference_from_tables, pi.PROTEIN_INFERENCE_SQL),
+    "feature_library_match": (lm.feature_library_match_from_tables, lm.FEATURE_LIBRARY_MATCH_SQL),
     "node_lookup_by_name": (mo.node_lookup_by_name_from_tables, mo_sql.NODE_LOOKUP_BY_NAME_SQL),
     "pathway_sample_quantification": (
         mo.pathway_sample_quantification_from_tables,

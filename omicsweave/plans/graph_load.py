@@ -9,6 +9,7 @@ resolved against the stored nodes, then the rows that created no edge.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -154,55 +155,69 @@ def check_node_keys(node_specs: Sequence[NodeSpec], files: Mapping[str, FileRows
         raise ValueError(f"{bad[0]['label']}: a node id is null; nothing was written")
 
 
+def content_id(files: Mapping[str, FileRows]) -> str:
+    """An id for a delivery without a name: a key of all its rows, in whatever order they come.
+
+    The columns that only give file order do not count, so the same files read by other tasks
+    have the same id.
+    """
+    sums = None
+    for name in sorted(files):
+        rows, order_cols = files[name].rows, files[name].order_cols
+        content = [F.col(c) for c in sorted(rows.columns) if c not in order_cols and not c.startswith("_")]
+        key = F.xxhash64(F.lit(name), *[F.coalesce(c.cast("string"), F.lit("\0")) for c in content]).cast("decimal(20,0)")
+        of_file = rows.agg(F.lit(name).alias("name"), F.count("*").alias("n"), F.sum(key).alias("key"))
+        sums = of_file if sums is None else sums.unionByName(of_file)
+    found = sorted(tuple(map(str, row)) for row in sums.collect())
+    return hashlib.sha256(repr(found).encode()).hexdigest()[:24]
+
+
 def merge_into_store(
     store: GraphStore,
     node_specs: Sequence[NodeSpec],
     edge_specs: Sequence[EdgeSpec],
     files: Mapping[str, FileRows],
     line_col: str | None = None,
+    delivery: str | None = None,
 ) -> None:
     """Insert-if-absent merge of one delivery of files into the stored graph.
 
-    Node tables are merged and written first; edges are then resolved against the stored
-    nodes, so rows of this delivery may attach to nodes of earlier ones. With
-    ``line_col``, rows that create no edge are kept in the ``DROPPED`` table (keyed by edge
-    type and line). Merging the same delivery twice writes nothing the second time.
+    Node tables are merged first; edges are then resolved against all stored nodes, so rows
+    of this delivery may attach to nodes of earlier ones. Only new nodes and edges are
+    written. With ``line_col``, rows that create no edge are kept in the ``DROPPED`` table
+    with their ``delivery``; later deliveries do not retry them.
+
+    A finished ``delivery`` merged again changes nothing, a stopped one is resumed. Without
+    an id, deliveries are told apart by their content, which reads the files once more.
     """
+    delivery = delivery or content_id(files)
+    if store.has_delivery(delivery):
+        return
     check_node_keys(node_specs, files)
+    entry = store.new_entry(delivery)
     by_label = {s.label: s for s in node_specs}
+
+    def add(table: str, rows: DataFrame, identity: Sequence[str]) -> None:
+        if store.has(table):
+            rows = rows.join(store.read(table).select(*identity), list(identity), "left_anti").select(rows.columns)
+        store.add(table, entry, rows)
+
     for spec in node_specs:
-        existing = store.read_or_none(spec.label)
-        merged = load_nodes(spec, files[spec.label], existing=existing)
-        if existing is None:
-            store.write(spec.label, merged)
-        else:
-            added = merged.join(existing.select(spec.key), spec.key, "left_anti")
-            store.merge(spec.label, merged, added)
-    nodes = {s.label: store.read(s.label) for s in node_specs}
-    for spec in edge_specs:
-        existing = store.read_or_none(spec.name)
-        merged = load_edges(spec, files[spec.name], nodes, by_label, existing=existing)
-        if existing is None:
-            store.write(spec.name, merged)
-        else:
-            added = merged.join(existing.select(*spec.identity), spec.identity, "left_anti")
-            store.merge(spec.name, merged, added)
-    if line_col is None:
-        return
+        add(spec.label, load_nodes(spec, files[spec.label]), [spec.key])
+    nodes = {s.label: store.read(s.label, entry) for s in node_specs}
     dropped = None
     for spec in edge_specs:
-        part = dropped_rows(spec, files[spec.name], nodes, by_label, line_col)
-        dropped = part if dropped is None else dropped.unionByName(part)
-    existing = store.read_or_none(DROPPED)
-    if existing is None:
-        store.write(DROPPED, dropped)
-    else:
-        added = dropped.join(existing.select("edge_type", "line_no"), ["edge_type", "line_no"], "left_anti")
-        store.merge(DROPPED, existing.unionByName(added), added)
+        add(spec.name, load_edges(spec, files[spec.name], nodes, by_label), spec.identity)
+        if line_col is not None:
+            part = dropped_rows(spec, files[spec.name], nodes, by_label, line_col)
+            dropped = part if dropped is None else dropped.unionByName(part)
+    if dropped is not None:
+        store.add(DROPPED, entry, dropped.withColumn("delivery", F.lit(delivery)))
+    store.finish(entry)
 
 
 def table_counts(store: GraphStore, names: Sequence[str]) -> DataFrame:
-    """``(output, row_count)`` for the stored tables, counted from their snapshots."""
+    """``(output, row_count)`` for the stored tables."""
     parts = [
         store.read(name).groupBy().count().select(F.lit(name).alias("output"), F.col("count").cast("long").alias("row_count"))
         for name in names

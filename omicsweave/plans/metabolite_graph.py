@@ -136,22 +136,18 @@ def edge_table(name: str, source: FileRows, nodes: Mapping[str, DataFrame]) -> D
 class _NamedStore(GraphStore):
     """Store whose tables are addressed by label or edge name but saved under ``mg_*`` names."""
 
-    def _versions(self, table: str):
-        return super()._versions(TABLE_NAMES.get(table, table))
+    def folder(self, table: str) -> str:
+        return TABLE_NAMES.get(table, table)
 
-    def latest_path(self, table: str):
-        return super().latest_path(TABLE_NAMES.get(table, table))
 
-    def write(self, table: str, df: DataFrame) -> str:
-        return super().write(TABLE_NAMES.get(table, table), df)
-
-
-def build_metabolite_graph(spark: SparkSession, folder: str, store_root: str) -> DataFrame:
+def build_metabolite_graph(
+    spark: SparkSession, folder: str, store_root: str, delivery: str | None = None
+) -> DataFrame:
     """Loads (or merges) one delivery folder into the stored metabolite graph.
 
     Fails before writing when a node id is null; writes node tables before edge tables;
     keeps rows that created no edge in ``DROPPED``; a second run on the same files writes
-    nothing. Reports ``(output, row_count)`` per stored table.
+    nothing (an id for the ``delivery`` saves reading them for that). Reports ``(output, row_count)`` per stored table.
     """
     files = read_metabolite_files(spark, folder)
     store = _NamedStore(spark, store_root)
@@ -160,7 +156,7 @@ def build_metabolite_graph(spark: SparkSession, folder: str, store_root: str) ->
         name: FileRows(src.rows.withColumn(line_col, _line_key()), src.order_cols) if name not in NODE_BY_LABEL else src
         for name, src in files.items()
     }
-    merge_into_store(store, NODE_SPECS, EDGE_SPECS, with_line, line_col=line_col)
+    merge_into_store(store, NODE_SPECS, EDGE_SPECS, with_line, line_col=line_col, delivery=delivery)
     names = [s.label for s in NODE_SPECS] + [s.name for s in EDGE_SPECS] + [DROPPED]
     counts = table_counts(store, names)
     mapping = F.create_map(*[F.lit(x) for kv in TABLE_NAMES.items() for x in kv])

@@ -143,30 +143,34 @@ def node_key_repeats(files: dict[str, FileRows]) -> DataFrame:
 # ---------------------------------------------------------------------------- graph build
 
 
-def build_reaction_graph(spark: SparkSession, files: dict[str, FileRows], store_root: str) -> DataFrame:
+def build_reaction_graph(
+    spark: SparkSession, files: dict[str, FileRows], store_root: str, delivery: str | None = None
+) -> DataFrame:
     """Writes (or merges into) the stored reaction graph and reports ``(output, row_count)``.
 
     Null node ids fail the job before any table is written; node tables are written
     before edge tables; rows creating no edge are kept in ``DROPPED``. Running it again on
-    the same files writes nothing new.
+    the same files writes nothing. Giving each ``delivery`` an id saves reading them for that.
     """
     store = GraphStore(spark, store_root)
-    merge_into_store(store, NODE_SPECS, EDGE_SPECS, files, line_col=LINE)
+    merge_into_store(store, NODE_SPECS, EDGE_SPECS, files, line_col=LINE, delivery=delivery)
     names = [s.label for s in NODE_SPECS] + [s.name for s in EDGE_SPECS] + [DROPPED]
     return table_counts(store, names)
 
 
-def merge_delivery(spark: SparkSession, store_root: str, files: dict[str, FileRows]) -> GraphStore:
+def merge_delivery(
+    spark: SparkSession, store_root: str, files: dict[str, FileRows], delivery: str | None = None
+) -> GraphStore:
     """Merges one delivery of reaction graph files into the store at ``store_root``.
 
     All four node files are merged first; then the edge files present in ``files``.
     Existing nodes and edges keep their properties, new ids and pairs take their first
     listing in this delivery, and rows dropped in earlier deliveries are not retried.
-    Merging the same delivery again writes nothing.
+    Merging the same delivery again writes nothing, whatever was merged in between.
     """
     store = GraphStore(spark, store_root)
     edge_specs = [s for s in EDGE_SPECS if s.name in files]
-    merge_into_store(store, NODE_SPECS, edge_specs, files, line_col=LINE)
+    merge_into_store(store, NODE_SPECS, edge_specs, files, line_col=LINE, delivery=delivery)
     return store
 
 

@@ -1,69 +1,82 @@
-"""Snapshot store for node and edge tables on shared storage.
+"""Append-only store for node and edge tables on shared storage, filled delivery by delivery.
 
-Each table is a folder of numbered Parquet snapshots ``<root>/<table>/v=<n>``. A merge
-reads the newest complete snapshot (one with Spark's ``_SUCCESS`` marker) and writes
-the next number, so a table is never rewritten while it is read. A run stopped in the
-middle leaves an incomplete snapshot that readers skip and later runs never reuse.
-A merge that adds no row writes nothing, which makes reloading the same files a no-op.
+Every delivery of files has an id. What it adds to a table is one folder of Parquet files
+under the table, so a delivery that adds one node writes one row. When all its tables are
+written, an entry in ``_deliveries`` makes it current; readers see finished deliveries only.
+
+A delivery that is merged again after it was finished is recognised by its id. One that was
+stopped is taken up where it ended: tables written completely (with Spark's ``_SUCCESS``
+marker) are kept, others are written to a new folder. If other deliveries were finished in
+the meantime, it starts anew, because what it adds depends on what is stored. Nothing is
+rewritten or deleted. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+LOG = "_deliveries"
+
 
 class GraphStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._path_cls = jvm.org.apache.hadoop.fs.Path
+        self._path_cls = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._fs = self._path_cls(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
-    def _versions(self, table: str) -> list[tuple[int, bool]]:
-        folder = self._path_cls(f"{self.root}/{table}")
-        if not self._fs.exists(folder):
-            return []
-        found = []
-        for status in self._fs.listStatus(folder):
-            name = status.getPath().getName()
-            if status.isDirectory() and name.startswith("v="):
-                try:
-                    number = int(name[2:])
-                except ValueError:
-                    continue
-                done = self._fs.exists(self._path_cls(f"{self.root}/{table}/{name}/_SUCCESS"))
-                found.append((number, done))
-        return sorted(found)
-
-    def latest_path(self, table: str) -> str | None:
-        complete = [n for n, done in self._versions(table) if done]
-        return f"{self.root}/{table}/v={complete[-1]:06d}" if complete else None
+    def _names(self, folder: str) -> list[str]:
+        path = self._path_cls(f"{self.root}/{folder}")
+        return sorted(status.getPath().getName() for status in self._fs.listStatus(path)) if self._fs.exists(path) else []
+
+    def folder(self, table: str) -> str:
+        """Name of the folder that holds ``table``."""
+        return table
+
+    def deliveries(self) -> list[str]:
+        """Entries of the finished deliveries in their order: a number and the delivery's id."""
+        return self._names(LOG)
+
+    def has_delivery(self, delivery: str) -> bool:
+        return any(entry.partition("-")[2] == delivery for entry in self.deliveries())
+
+    def new_entry(self, delivery: str) -> str:
+        """The entry under which ``delivery`` is written, the same again if it is resumed."""
+        if not re.fullmatch(r"[A-Za-z0-9._-]+", delivery):
+            raise ValueError(f"delivery id {delivery!r} may hold only letters, digits, dots, dashes and underscores")
+        return f"{len(self.deliveries()):06d}-{delivery}"
+
+    def finish(self, entry: str) -> None:
+        """Makes all that was written under ``entry`` current."""
+        self._fs.create(self._path_cls(f"{self.root}/{LOG}/{entry}"), False).close()
+
+    def part(self, table: str, entry: str) -> str | None:
+        """Folder of what a delivery added to ``table``, if it was written completely."""
+        folder = f"{self.folder(table)}/{entry}"
+        for attempt in self._names(folder):
+            path = f"{self.root}/{folder}/{attempt}"
+            if self._fs.exists(self._path_cls(f"{path}/_SUCCESS")):
+                return path
+        return None
+
+    def parts(self, table: str, unfinished: str | None = None) -> list[str]:
+        """Folders that make up ``table``, with those of an ``unfinished`` delivery if wanted."""
+        entries = [*self.deliveries(), *([unfinished] if unfinished else [])]
+        return [path for entry in entries if (path := self.part(table, entry))]
 
     def has(self, table: str) -> bool:
-        return self.latest_path(table) is not None
-
-    def read(self, table: str) -> DataFrame:
-        path = self.latest_path(table)
-        if path is None:
-            raise KeyError(f"no complete snapshot of {table} under {self.root}")
-        return self.spark.read.parquet(path)
-
-    def read_or_none(self, table: str) -> DataFrame | None:
-        path = self.latest_path(table)
-        return self.spark.read.parquet(path) if path else None
-
-    def write(self, table: str, df: DataFrame) -> str:
-        """Writes ``df`` as the next snapshot of ``table`` and returns its path."""
-        versions = self._versions(table)
-        number = versions[-1][0] + 1 if versions else 0
-        path = f"{self.root}/{table}/v={number:06d}"
-        df.write.mode("errorifexists").parquet(path)
-        return path
-
-    def merge(self, table: str, merged: DataFrame, added: DataFrame) -> bool:
-        """Writes ``merged`` as a new snapshot only when ``added`` holds at least one row."""
-        if self.has(table) and added.isEmpty():
-            return False
-        self.write(table, merged)
-        return True
+        return bool(self.parts(table))
+
+    def read(self, table: str, unfinished: str | None = None) -> DataFrame:
+        paths = self.parts(table, unfinished)
+        if not paths:
+            raise KeyError(f"no finished delivery holds {table} under {self.root}")
+        return self.spark.read.parquet(*paths)
+
+    def add(self, table: str, entry: str, rows: DataFrame) -> None:
+        """Writes the rows that a delivery adds to ``table``, unless an earlier attempt already did."""
+        if not self.part(table, entry):
+            rows.write.parquet(f"{self.root}/{self.folder(table)}/{entry}/{uuid.uuid4().hex[:12]}")

@@ -6,6 +6,7 @@ import tempfile
 
 import pytest
 
+from omicsweave.plans import graph_load
 from omicsweave.plans import reaction_graph as rg
 from omicsweave.plans.graph_load import FileRows
 from omicsweave.sources.graph_store import GraphStore
@@ -76,9 +77,9 @@ def test_reload_changes_nothing_and_batches_merge_like_one_load(spark):
     counts = {r["output"]: r["row_count"] for r in rg.build_reaction_graph(spark, files, root).collect()}
     assert counts["Metabolite"] == 2 and counts["CONTAINS"] == 2 and counts["DROPPED"] == 3
     store = GraphStore(spark, root)
-    before = {t: store.latest_path(t) for t in ("Metabolite", "Reaction", "CONTAINS", "DROPPED")}
+    before = {t: store.parts(t) for t in ("Metabolite", "Reaction", "CONTAINS", "DROPPED")}
     rg.build_reaction_graph(spark, files, root)
-    assert {t: store.latest_path(t) for t in before} == before
+    assert {t: store.parts(t) for t in before} == before
 
     split_root = tempfile.mkdtemp(prefix="graph-store-")
     first = _files(spark, METABOLITES[:1], REACTIONS, CONTAINS[:2])
@@ -86,9 +87,11 @@ def test_reload_changes_nothing_and_batches_merge_like_one_load(spark):
     rg.merge_delivery(spark, split_root, first)
     merged = rg.merge_delivery(spark, split_root, second)
     tables = ("Metabolite", "Reaction", "Pathway", "Protein", "CONTAINS", "DROPPED")
-    snapshots = {t: merged.latest_path(t) for t in tables}
+    written = {t: merged.parts(t) for t in tables}
     rg.merge_delivery(spark, split_root, second)
-    assert {t: merged.latest_path(t) for t in tables} == snapshots
+    # The first delivery could now attach to nodes of the second, but is known to be done.
+    rg.merge_delivery(spark, split_root, first)
+    assert {t: merged.parts(t) for t in tables} == written
     one_shot = GraphStore(spark, root)
     for table in ("Metabolite", "Reaction", "CONTAINS"):
         assert sorted(map(tuple, merged.read(table).collect()), key=str) == sorted(
@@ -96,6 +99,53 @@ def test_reload_changes_nothing_and_batches_merge_like_one_load(spark):
         )
 
 
+def test_deliveries_add_only_their_own_rows(spark):
+    root = tempfile.mkdtemp(prefix="graph-store-")
+    rg.merge_delivery(spark, root, _files(spark, METABOLITES, REACTIONS, CONTAINS))
+    # Line numbers start again; one metabolite is new and gets an edge, one row still has no metabolite.
+    contains = [("R1", "M1", "product", 1), ("R1", "M3", "product", 2), ("R1", "M9", "product", 4)]
+    second = _files(spark, [*METABOLITES, ("M3", "salt", None, None, 1)], REACTIONS, contains)
+    store = rg.merge_delivery(spark, root, second)
+    entry = store.deliveries()[1]
+    added = {t: spark.read.parquet(store.part(t, entry)).count() for t in ("Metabolite", "Reaction", "CONTAINS", "DROPPED")}
+    assert added == {"Metabolite": 1, "Reaction": 0, "CONTAINS": 1, "DROPPED": 1}
+    assert store.read("DROPPED").count() == 4
+    # The same rows in other partitions are the same delivery.
+    again = {name: FileRows(source.rows.repartition(3), source.order_cols) for name, source in second.items()}
+    rg.merge_delivery(spark, root, again)
+    assert len(store.deliveries()) == 2
+
+
+def test_stopped_delivery_is_resumed_or_started_anew(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="graph-store-")
+    files = _files(spark, METABOLITES, REACTIONS, CONTAINS)
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(graph_load, "load_edges", stop)
+        with pytest.raises(RuntimeError):
+            rg.merge_delivery(spark, root, files, "one")
+    store = GraphStore(spark, root)
+    assert not store.has("Metabolite")
+    entry = store.new_entry("one")
+    nodes = store.part("Metabolite", entry)
+    assert nodes and not store.part("CONTAINS", entry)
+    rg.merge_delivery(spark, root, files, "one")
+    assert store.parts("Metabolite") == [nodes] and store.read("CONTAINS").count() == 2
+
+    with monkeypatch.context() as patched:
+        patched.setattr(graph_load, "load_edges", stop)
+        with pytest.raises(RuntimeError):
+            rg.merge_delivery(spark, root, _files(spark, [("M5", "old", None, None, 1)], [], []), "two")
+    rg.merge_delivery(spark, root, _files(spark, [("M5", "new", None, None, 1)], [], []), "three")
+    rg.merge_delivery(spark, root, _files(spark, [("M5", "old", None, None, 1)], [], []), "two")
+    assert [r["name"] for r in store.read("Metabolite").where("metaboliteID = 'M5'").collect()] == ["new"]
+    with pytest.raises(ValueError, match="delivery id"):
+        store.new_entry("a/b")
+
+
 def test_paths_and_counts_on_a_small_graph(spark):
     files = _files(
         spark,

@@ -230,8 +230,27 @@ class Hop:
     to_col: str
 
 
-def match_path(start: DataFrame, start_col: str, hops: Sequence[Hop]) -> DataFrame:
-    """Fixed-length typed traversal: one inner join per hop.
+def edges_on_paths(start: DataFrame, start_col: str, hops: Sequence[Hop], end: DataFrame | None = None) -> list[DataFrame]:
+    """Per hop, its edges that lie on a whole path from an id of ``start`` to one of ``end``.
+
+    Semi-joins only, from the start to the end and back, so no path is listed: a hub costs
+    as much as it has edges, however many paths run through it. ``end`` holds ids under the
+    last hop's ``to_col``; without it every end will do.
+    """
+    reached, found = start.select(start_col), []
+    for hop in hops:
+        edges = hop.edges.join(reached.toDF(hop.from_col), hop.from_col, "left_semi")
+        found.append(edges)
+        reached = edges.select(hop.to_col)
+    for i in reversed(range(len(hops))):
+        if end is not None:
+            found[i] = found[i].join(end.toDF(hops[i].to_col), hops[i].to_col, "left_semi")
+        end = found[i].select(hops[i].from_col)
+    return found
+
+
+def match_path(start: DataFrame, start_col: str, hops: Sequence[Hop], end: DataFrame | None = None) -> DataFrame:
+    """Fixed-length typed traversal: one inner join per hop over the edges that lie on whole paths.
 
     ``start`` holds the start ids in ``start_col``; the result has the start column plus
     the ``to_col`` of every hop, one row per path.
@@ -239,9 +258,8 @@ def match_path(start: DataFrame, start_col: str, hops: Sequence[Hop]) -> DataFra
     out = start.select(start_col)
     current = start_col
     columns = [start_col]
-    for hop in hops:
-        step = hop.edges.select(F.col(hop.from_col).alias(current), F.col(hop.to_col).alias(hop.to_col))
-        out = out.join(step, current, "inner")
+    for hop, edges in zip(hops, edges_on_paths(start, start_col, hops, end)):
+        out = out.join(edges.select(F.col(hop.from_col).alias(current), F.col(hop.to_col)), current, "inner")
         current = hop.to_col
         columns.append(current)
     return out.select(*columns)

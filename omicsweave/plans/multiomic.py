@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from omicsweave.operators.graph import lookup_nodes
+from omicsweave.operators.graph import Hop, edges_on_paths, lookup_nodes
 from omicsweave.plans import reaction_graph as rg
 from omicsweave.plans.annotations import confident_annotations
 from omicsweave.plans.proteomics import quantification_edges
@@ -75,6 +75,25 @@ def pathway_sample_quantification(graph: dict[str, DataFrame], quantified: DataF
     return counts.join(totals, "pathway_id").select("pathway_id", "experiment_id", "sample_name", "n_proteins", "n_quantified")
 
 
+def reaction_omic_evidence(graph: dict[str, DataFrame], detected: DataFrame, quantified: DataFrame) -> DataFrame:
+    """Reactions with a detected metabolite and a quantified protein, and how many of each they have.
+
+    ``detected`` holds ids as ``metabolite_id``, ``quantified`` as ``protein_id``; repeats
+    make no difference. Edges are counted, never the paths between metabolites and proteins.
+    """
+    contains = graph["CONTAINS"].select("reaction_id", "metabolite_id")
+    catalyzes = graph["CATALYZES"].select("reaction_id", "protein_id")
+    hops = [Hop(contains, "metabolite_id", "reaction_id"), Hop(catalyzes, "reaction_id", "protein_id")]
+    of_detected, of_quantified = edges_on_paths(detected, "metabolite_id", hops, quantified)
+
+    def counted(edges: DataFrame, name: str) -> DataFrame:
+        return edges.groupBy("reaction_id").agg(F.count("*").alias(name))
+
+    supported = counted(of_detected, "n_detected").join(counted(of_quantified, "n_quantified"), "reaction_id")
+    found = supported.join(counted(contains, "n_metabolites"), "reaction_id").join(counted(catalyzes, "n_proteins"), "reaction_id")
+    return found.select("reaction_id", "n_metabolites", "n_detected", "n_proteins", "n_quantified")
+
+
 def annotation_metabolite_match_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     files = rg.read_reaction_files(spark, data_dir, ["Metabolite"])
     features = confident_annotations(read_table(spark, data_dir, "ms_alignments"))
@@ -99,3 +118,12 @@ def pathway_sample_quantification_from_tables(spark: SparkSession, data_dir: str
     graph = rg.reaction_graph(rg.read_reaction_files(spark, data_dir))
     edges = quantification_edges(read_table(spark, data_dir, "protein_groups"))
     return pathway_sample_quantification(graph, quantified_proteins(edges, read_table(spark, data_dir, "cyc_protein_accession")))
+
+
+def reaction_omic_evidence_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    graph = rg.reaction_graph(rg.read_reaction_files(spark, data_dir))
+    features = confident_annotations(read_table(spark, data_dir, "ms_alignments"))
+    detected = annotation_metabolite_match(features, graph["Metabolite"]).select(F.col("metaboliteID").alias("metabolite_id"))
+    measured = quantification_edges(read_table(spark, data_dir, "protein_groups")).select("uniprot_id")
+    quantified = read_table(spark, data_dir, "cyc_protein_accession").join(measured, "uniprot_id", "left_semi").select("protein_id")
+    return reaction_omic_evidence(graph, detected, quantified)

@@ -30,3 +30,18 @@ JOIN cyc_protein_accession a ON a.protein_id = m.protein_id
 JOIN quant q ON q.uniprot_id = a.uniprot_id
 GROUP BY m.pathway_id, q.experiment_id, q.sample_name
 """
+
+REACTION_OMIC_EVIDENCE_SQL = GRAPH_CTES + ", " + ANNOTATION_CTES + ", " + PROTEIN_CTES.strip().removeprefix("WITH") + """
+, metabolites AS (
+  SELECT reaction_id, count(*) AS n_metabolites,
+         count(*) FILTER (WHERE metabolite_id IN (
+           SELECT metaboliteID FROM metabolite_nodes WHERE name IN (SELECT metabolite_name FROM features))) AS n_detected
+  FROM contains_edges GROUP BY reaction_id),
+proteins AS (
+  SELECT reaction_id, count(*) AS n_proteins,
+         count(*) FILTER (WHERE protein_id IN (
+           SELECT protein_id FROM cyc_protein_accession WHERE uniprot_id IN (SELECT uniprot_id FROM quant))) AS n_quantified
+  FROM catalyzes_edges GROUP BY reaction_id)
+SELECT reaction_id, n_metabolites, n_detected, n_proteins, n_quantified
+FROM metabolites JOIN proteins USING (reaction_id) WHERE n_detected > 0 AND n_quantified > 0
+"""

@@ -164,7 +164,7 @@ def test_paths_and_counts_on_a_small_graph(spark):
 
 
 def test_lookup_and_fixed_length_paths(spark):
-    from omicsweave.operators.graph import Hop, lookup_nodes, match_path
+    from omicsweave.operators.graph import Hop, edges_on_paths, lookup_nodes, match_path
 
     files = _files(
         spark,
@@ -185,6 +185,11 @@ def test_lookup_and_fixed_length_paths(spark):
         [Hop(graph["INCLUDES"], "pathway_id", "reaction_id"), Hop(graph["CONTAINS"], "reaction_id", "metabolite_id")],
     )
     assert sorted(map(tuple, paths.collect())) == [("P1", "R1", "M1"), ("P1", "R1", "M2"), ("P1", "R2", "M2")]
+    # Only edges on whole paths to the given end are left.
+    hops = [Hop(graph["INCLUDES"], "pathway_id", "reaction_id"), Hop(graph["CONTAINS"], "reaction_id", "metabolite_id")]
+    end = spark.createDataFrame([("M1",), ("M1",)], "id string")
+    assert [df.count() for df in edges_on_paths(start, "pathway_id", hops, end)] == [1, 1]
+    assert [tuple(r) for r in match_path(start, "pathway_id", hops, end).collect()] == [("P1", "R1", "M1")]
 
 
 def test_union_tagged_fills_missing_columns(spark):

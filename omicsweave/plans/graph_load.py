@@ -197,17 +197,12 @@ def merge_into_store(
     entry = store.new_entry(delivery)
     by_label = {s.label: s for s in node_specs}
 
-    def add(table: str, rows: DataFrame, identity: Sequence[str]) -> None:
-        if store.has(table):
-            rows = rows.join(store.read(table).select(*identity), list(identity), "left_anti").select(rows.columns)
-        store.add(table, entry, rows)
-
     for spec in node_specs:
-        add(spec.label, load_nodes(spec, files[spec.label]), [spec.key])
+        store.add_new(spec.label, entry, load_nodes(spec, files[spec.label]), [spec.key])
     nodes = {s.label: store.read(s.label, entry) for s in node_specs}
     dropped = None
     for spec in edge_specs:
-        add(spec.name, load_edges(spec, files[spec.name], nodes, by_label), spec.identity)
+        store.add_new(spec.name, entry, load_edges(spec, files[spec.name], nodes, by_label), spec.identity)
         if line_col is not None:
             part = dropped_rows(spec, files[spec.name], nodes, by_label, line_col)
             dropped = part if dropped is None else dropped.unionByName(part)

@@ -24,7 +24,7 @@ from omicsweave.plans.proteomics import (
 )
 from omicsweave.session import cut_lineage
 from omicsweave.sources.csv import read_csv_text, write_csv
-from omicsweave.sources.delimited import delimited_fields, field
+from omicsweave.sources.delimited import check_headers, delimited_fields, field
 
 # Headers of the two list columns, and what stands before a sample's name in its two headers.
 HEADERS = {PROTEINS: "Protein IDs", PEPTIDES: "Peptide sequences"}
@@ -37,15 +37,9 @@ def samples_of(names: Column) -> Column:
     return F.transform(marked, lambda name: F.substring(name, len(SAMPLE_PREFIX) + 1, 1 << 30))
 
 
-def check_headers(headers: DataFrame) -> None:
-    """Fails on a file without a header, with a repeated one, or without a column that it needs."""
-    names = F.split("_header", "\t", -1)
-    needed = F.concat(F.array(*map(F.lit, HEADERS.values())), F.transform(samples_of(names), lambda s: F.concat(F.lit(INTENSITY_PREFIX), s)))
-    checked = headers.select("_file", F.array_except(needed, names).alias("missing"), (F.size(F.array_distinct(names)) < F.size(names)).alias("repeated"))
-    bad = checked.where("missing is null or repeated or size(missing) > 0").first()
-    if bad:
-        fault = "has no header line" if bad["missing"] is None else f"lacks {bad['missing']}" if bad["missing"] else "repeats a header"
-        raise ValueError(f"{bad['_file']} {fault}")
+def needed_headers(names: Column) -> Column:
+    """The two list columns and an intensity for each sample."""
+    return F.concat(F.array(*map(F.lit, HEADERS.values())), F.transform(samples_of(names), lambda s: F.concat(F.lit(INTENSITY_PREFIX), s)))
 
 
 def read_instrument_groups(spark: SparkSession, path: str) -> DataFrame:
@@ -55,7 +49,7 @@ def read_instrument_groups(spark: SparkSession, path: str) -> DataFrame:
     and ``_block`` and ``id``, which give file order. Missing-value tokens read as null.
     """
     fields, headers = delimited_fields(spark, path)
-    check_headers(headers)
+    check_headers(headers, needed_headers)
 
     def measure(sample: Column) -> Column:
         intensity = normalize_missing(F.col("_fields")[F.concat(F.lit(INTENSITY_PREFIX), sample)]).try_cast("double")

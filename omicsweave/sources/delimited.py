@@ -15,9 +15,9 @@ different header layouts. The reader keeps the whole job on Spark:
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicsweave.functions.text import MISSING_TOKENS, normalize_missing
@@ -101,3 +101,18 @@ def read_delimited_exports(
         if missing:
             raise ValueError(f"{example}: header lacks required columns {missing}")
     return fields.select(*[field(c, missing_tokens) for c in columns], "_file")
+
+
+def check_headers(headers: DataFrame, needed: Callable[[Column], Column], sep: str = "\t") -> None:
+    """Fails on a file without a header, with a repeated one, or without a column that it needs.
+
+    ``needed`` gives a file's required headers from the array of those it has. The test runs
+    on Spark, whatever the number of files and layouts.
+    """
+    names = F.split("_header", re.escape(sep), -1)
+    repeated = F.size(F.array_distinct(names)) < F.size(names)
+    checked = headers.select("_file", F.array_except(needed(names), names).alias("missing"), repeated.alias("repeated"))
+    bad = checked.where("missing is null or repeated or size(missing) > 0").first()
+    if bad:
+        fault = "has no header line" if bad["missing"] is None else f"lacks {bad['missing']}" if bad["missing"] else "repeats a header"
+        raise ValueError(f"{bad['_file']} {fault}")

@@ -80,3 +80,9 @@ class GraphStore:
         """Writes the rows that a delivery adds to ``table``, unless an earlier attempt already did."""
         if not self.part(table, entry):
             rows.write.parquet(f"{self.root}/{self.folder(table)}/{entry}/{uuid.uuid4().hex[:12]}")
+
+    def add_new(self, table: str, entry: str, rows: DataFrame, identity: list[str]) -> None:
+        """Writes those ``rows`` whose ``identity`` no finished delivery has stored."""
+        if self.has(table):
+            rows = rows.join(self.read(table).select(*identity), identity, "left_anti").select(rows.columns)
+        self.add(table, entry, rows)

@@ -31,9 +31,9 @@ UNIT = re.compile(
 PLAIN = re.compile(f"[{LETTERS}]+")
 
 # A worker keeps stretches of up to this length and starts afresh once they hold so many
-# characters, or ids, together, which bounds what it keeps to some 30 MB.
+# characters, or ids, together, which bounds what it keeps to some 60 MB.
 MAX_KEPT_LENGTH = 64
-MAX_KEPT_CHARACTERS = 1_000_000
+MAX_KEPT_CHARACTERS = 2_000_000
 
 
 def read_tokenizer(path: str | None, name: str) -> str:

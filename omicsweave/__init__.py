@@ -11,7 +11,7 @@ Layout:
 - ``operators``: DataFrame to DataFrame building blocks (explode, unpivot, first-row
   merges, dense ids, average ranks, graph merges and traversals).
 - ``sources``: readers and writers (parquet tables, CSV, tab-separated exports with
-  preambles, SQLite library files, snapshot graph store).
+  preambles, SQLite library files, append-only graph store).
 - ``plans``: the jobs that combine them, one module per domain.
 - ``streaming``: incremental versions of the jobs on Structured Streaming.
 """

@@ -164,7 +164,7 @@ def content_id(files: Mapping[str, FileRows]) -> str:
     sums = None
     for name in sorted(files):
         rows, order_cols = files[name].rows, files[name].order_cols
-        content = [F.col(c) for c in sorted(rows.columns) if c not in order_cols and not c.startswith("_")]
+        content = [F.col(f"`{c}`") for c in sorted(rows.columns) if c not in order_cols and not c.startswith("_")]
         key = F.xxhash64(F.lit(name), *[F.coalesce(c.cast("string"), F.lit("\0")) for c in content]).cast("decimal(20,0)")
         of_file = rows.agg(F.lit(name).alias("name"), F.count("*").alias("n"), F.sum(key).alias("key"))
         sums = of_file if sums is None else sums.unionByName(of_file)

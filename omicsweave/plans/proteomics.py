@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,12 +100,18 @@ def peptide_nodes(
     ``bucket`` must not decrease along that order; it defaults to the source id divided by
     ``bucket_width``, so one window task never holds more than a bucket of source rows.
     """
+    return number_peptides(peptide_tokens(groups, order_cols), order_cols, bucket, bucket_width)
+
+
+def number_peptides(
+    tokens: DataFrame, order_cols=(ROW_ID,), bucket: Column | None = None, bucket_width: int = ID_BUCKET_WIDTH
+) -> DataFrame:
+    """:func:`peptide_nodes` of listed ``tokens``, whose copies make no difference."""
     firsts_struct = F.struct(
         *[F.col(c).alias(f"o{i}") for i, c in enumerate(order_cols)], F.col("pos").alias("p")
     )
     firsts = (
-        peptide_tokens(groups, order_cols)
-        .groupBy(EXPERIMENT, "peptide_sequence")
+        tokens.groupBy(EXPERIMENT, "peptide_sequence")
         .agg(F.min(firsts_struct).alias("f"))
         .select(
             EXPERIMENT,
@@ -312,7 +319,7 @@ def protein_group_export(
     number peptides (see :func:`peptide_nodes`).
     """
     experiments = write_export_tables(spark, groups, out_root, samples, order_cols, bucket)
-    return export_counts(spark, experiments, out_root)
+    return export_counts(experiments, read_export_tables(spark, out_root))
 
 
 RUN = "run"
@@ -374,18 +381,23 @@ def read_export_table(spark: SparkSession, out_root: str, name: str) -> DataFram
     return current.select(*[c.strip().split(" ")[0] for c in EXPORT_SCHEMAS[name].split(",")])
 
 
-def export_counts(spark: SparkSession, experiments: DataFrame, out_root: str) -> DataFrame:
-    """``(experiment_id, output, row_count)`` over the current tables, 0 where none was written.
+def read_export_tables(spark: SparkSession, out_root: str) -> dict[str, DataFrame]:
+    """All export tables by name. Call this once after all writes, since a later plan may
+    reuse the first listing of a folder."""
+    return {name: read_export_table(spark, out_root, name) for name in OUTPUTS}
+
+
+def export_counts(experiments: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``(experiment_id, output, row_count)`` over the export ``tables``, 0 where one has no rows.
 
-    ``experiments`` holds the experiment ids to report. Call this once after all writes,
-    since a plan reading the same folder twice may reuse the first listing.
+    ``experiments`` holds the experiment ids to report.
     """
     experiments = experiments.select(EXPERIMENT).distinct()
     grid = experiments.select(EXPERIMENT, F.explode(F.array(*[F.lit(o) for o in OUTPUTS])).alias("output"))
     counts = None
     for name in OUTPUTS:
         part = (
-            read_export_table(spark, out_root, name)
+            tables[name]
             .groupBy(EXPERIMENT)
             .agg(F.count("*").alias("row_count"))
             .select(EXPERIMENT, F.lit(name).alias("output"), "row_count")
@@ -454,7 +466,7 @@ def protein_group_export_from_files(spark: SparkSession, path: str, out_root: st
         experiments = written if experiments is None else experiments.unionByName(written)
     if experiments is None:
         raise ValueError(f"no protein-group export files under {path}")
-    return export_counts(spark, experiments, out_root)
+    return export_counts(experiments, read_export_tables(spark, out_root))
 
 
 # ---------------------------------------------------------------------------- table readers

@@ -31,6 +31,8 @@ from omicsweave.sources.tables import read_table
 # Vectors per bucket that the number of planes aims at, and per block of a larger bucket.
 BUCKET_ROWS = 2048
 BLOCK_ROWS = 4096
+# Components that a task looks up at once to compute pairs exactly.
+PART_VALUES = 1_000_000
 # Chance that a pair just at the threshold shares no bucket.
 MISS = 1e-5
 # Width of the confidence bound: the estimate errs by more with a chance below exp(-ERROR_WIDTH**2 / 2).
@@ -84,8 +86,13 @@ def code_vectors(classes: DataFrame, planes: int, tables: int) -> DataFrame:
     return classes.select("rep", "n", F.col("embedding").cast(f"array<{wide}>").alias("embedding")).mapInArrow(code, CODED)
 
 
-def linked_pairs(coded: pd.DataFrame, against: pd.DataFrame, length: int, dtype: type, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs of a row of ``coded`` and one of ``against`` with a cosine of at least ``threshold``."""
+def linked_pairs(
+    coded: pd.DataFrame, against: pd.DataFrame, length: int, dtype: type, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs of a row of ``coded`` and one of ``against`` with a cosine of at least ``threshold``.
+
+    They come in parts, as nearly all rows of a dense group are linked. Of a table with itself, each pair comes once.
+    """
     left, right = (np.frombuffer(b"".join(t["vector"]), dtype).reshape(len(t), length).astype(float) for t in (coded, against))
     left, right = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (left, right))
     bits = np.frombuffer(b"".join(coded["code"]), np.uint8).reshape(len(coded), -1)
@@ -95,20 +102,26 @@ def linked_pairs(coded: pd.DataFrame, against: pd.DataFrame, length: int, dtype:
     error = np.sqrt(np.maximum(1 - factor**2, 0)) / factor * ERROR_WIDTH / math.sqrt(length - 1) if length > 1 else np.full(len(factor), 2.0)
     # estimate + error >= threshold, brought to the side of the plain product.
     least = ((threshold - error) * factor).astype(np.float32) - 1e-5
-    found = []
-    for start in range(0, len(right), 512):
-        a, b = np.nonzero(codes @ turned[start : start + 512].T >= least[:, None])
-        for part in range(0, len(a), 500_000):
-            i, j = a[part : part + 500_000], b[part : part + 500_000] + start
+    at_once = max(1, PART_VALUES // length)
+    for start in range(0, len(right), 256):
+        a, b = np.nonzero(codes @ turned[start : start + 256].T >= least[:, None])
+        b += start
+        if coded is against:
+            once = a < b
+            a, b = a[once], b[once]
+        for part in range(0, len(a), at_once):
+            i, j = a[part : part + at_once], b[part : part + at_once]
             exact = np.einsum("nd,nd->n", left[i], right[j]) >= threshold
-            found.append((i[exact], j[exact]))
-    return tuple(np.concatenate(side) for side in zip(*found)) if found else (np.zeros(0, int),) * 2
+            yield i[exact], j[exact]
+
 
+def spanning_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest position connected with each position by the pairs ``(a, b)`` and those found before.
 
-def spanning_labels(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest position connected with each of ``n`` positions by the pairs ``(a, b)``."""
-    label = np.arange(n)
-    while len(a):
+    ``label`` holds what was found before, at first each position itself.
+    """
+    a, b = np.append(a, np.arange(len(label))), np.append(b, label)
+    while True:
         before = label.copy()
         low = np.minimum(label[a], label[b])
         np.minimum.at(label, a, low)
@@ -160,19 +173,26 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataF
         length, table, _, low, high = map(int, key)
         rows = rows.sort_values("rep", ignore_index=True)
         if low == high:
-            i, j = linked_pairs(rows, rows, length, dtype, threshold)
-            once = i < j
-            i, j = i[once], j[once]
+            first = second = np.arange(len(rows))
+            pairs = linked_pairs(rows, rows, length, dtype, threshold)
         else:
             first, second = (np.flatnonzero(rows["own"] == block) for block in (low, high))
-            i, j = linked_pairs(rows.iloc[first], rows.iloc[second], length, dtype, threshold)
-            i, j = first[i], second[j]
-        # A pair counts in the first table that brings it together.
+            pairs = linked_pairs(rows.iloc[first], rows.iloc[second], length, dtype, threshold)
         buckets = np.stack(rows["buckets"])[:, :table]
-        new = ~(buckets[i] == buckets[j]).any(axis=1)
         reps, n = rows["rep"].to_numpy(), rows["n"].to_numpy()
-        links = np.bincount(i[new], n[j[new]], len(rows)) + np.bincount(j[new], n[i[new]], len(rows))
-        label = spanning_labels(len(rows), i[new], j[new])
+        links, label = np.zeros(len(rows)), np.arange(len(rows))
+        for i, j in pairs:
+            i, j = first[i], second[j]
+            # A pair counts in the first table that brings it together.
+            new = np.ones(len(i), bool)
+            for earlier in buckets.T:
+                new &= earlier[i] != earlier[j]
+            i, j = i[new], j[new]
+            links += np.bincount(i, n[j], len(rows)) + np.bincount(j, n[i], len(rows))
+            # Pairs within a part that is connected already tell nothing new.
+            apart = label[i] != label[j]
+            if apart.any():
+                label = spanning_labels(label, i[apart], j[apart])
         out = pd.DataFrame({"rep": reps, "n_links": links.astype(np.int64), "other": reps[label]})
         return out[(out["n_links"] > 0) | (out["rep"] != out["other"])]
 

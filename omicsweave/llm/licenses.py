@@ -10,7 +10,7 @@ longer one of the same, covers its whole interval.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,17 +28,19 @@ IS_WORD = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 PHRASES = {b"mit license": "mit", b"apache license": "apache", b"general public license": "gpl"}
 PHRASE_SCORE = 0.5
 
-# Label, keyword (part of every spelling) and name of each license as words; '@' marks where the word "license" may stand.
+# Label, keyword (part of every spelling) and name of each license as words. '@' marks where the word "license" may
+# stand and '#' where it does after names that are ordinary words; '~' marks where a notice tells the publisher.
 NAMES = """
 0bsd | bsd | (?:0 clause bsd|zero clause bsd|0bsd)@
 afl-3.0 | academic | academic free@(?: version| v)? 3(?: 0)?
-agpl-3.0 | affero | (?:gnu )?affero general public@(?: version| v)? 3(?: 0)?
+agpl-3.0 | affero | (?:gnu )?affero general public@~(?: version| v)? 3(?: 0)?
 agpl-3.0 | agpl | (?:gnu )?agpl ?(?:version |v)?3(?: 0)?@
 apache-1.1 | apache | apache(?: software)?@(?: version| v)? 1 1
 apache-2.0 | apache | apache(?: software)?@(?: version| v)? ?2(?: 0)?
 artistic-1.0 | artistic | artistic@(?: version| v)? 1(?: 0)?
 artistic-2.0 | artistic | artistic@(?: version| v)? 2(?: 0)?
 beerware | beer | beer ?ware@
+bsd | bsd | bsd(?: style)?@
 bsd-2-clause | bsd | (?:simplified bsd|freebsd|bsd 2 clause|(?:2|two) clause bsd)@
 bsd-3-clause | bsd | (?:(?:new|modified|revised) bsd|bsd 3 clause|(?:3|three) clause bsd)@
 bsd-4-clause | bsd | (?:original bsd|bsd 4 clause|(?:4|four) clause bsd)@
@@ -47,24 +49,24 @@ busl-1.1 | business | business source@(?: version| v)? 1 1
 cc0-1.0 | cc0 | cc0(?: 1 0)?(?: universal)?@
 cddl-1.0 | common | common development and distribution@(?: version| v)?(?: 1 0)?
 cecill-2.1 | cecill | cecill(?: free software)?@(?: version| v)?(?: 2 1)?
-cpl-1.0 | common | common public@(?: version| v)?(?: 1 0)?
+cpl-1.0 | common | common public#(?: version| v)?(?: 1 0)?
 ecl-2.0 | educational | educational community@(?: version| v)?(?: 2 0)?
-elastic-2.0 | elastic | elastic@(?: version| v)? 2(?: 0)?
+elastic-2.0 | elastic | elastic#(?: version| v)? 2(?: 0)?
 epl-1.0 | eclipse | eclipse public@(?: version| v)? 1(?: 0)?
 epl-2.0 | eclipse | eclipse public@(?: version| v)? 2(?: 0)?
 eupl-1.2 | european | european union public@(?: version| v)?(?: 1 2)?
 gfdl-1.3 | documentation | (?:gnu )?free documentation@(?: version| v)?(?: 1 3)?
-gpl-2.0 | general | (?:gnu )?general public@(?: version| v)? 2(?: 0)?
+gpl-2.0 | general | (?:gnu )?general public@~(?: version| v)? 2(?: 0)?
 gpl-2.0 | gpl | (?:gnu )?gpl ?(?:version |v)?2(?: 0)?@
-gpl-3.0 | general | (?:gnu )?general public@(?: version| v)? 3(?: 0)?
+gpl-3.0 | general | (?:gnu )?general public@~(?: version| v)? 3(?: 0)?
 gpl-3.0 | gpl | (?:gnu )?gpl ?(?:version |v)?3(?: 0)?@
 ipl-1.0 | ibm | ibm public@(?: version| v)?(?: 1 0)?
 isc | isc | isc@
-json | json | json@
-lgpl-2.1 | lesser | (?:gnu )?lesser general public@(?: version| v)? 2(?: 1)?
-lgpl-2.1 | library | (?:gnu )?library general public@(?: version| v)? 2(?: 1)?
+json | json | json#
+lgpl-2.1 | lesser | (?:gnu )?lesser general public@~(?: version| v)? 2(?: 1)?
+lgpl-2.1 | library | (?:gnu )?library general public@~(?: version| v)? 2(?: 1)?
 lgpl-2.1 | lgpl | (?:gnu )?lgpl ?(?:version |v)?2(?: 1)?@
-lgpl-3.0 | lesser | (?:gnu )?lesser general public@(?: version| v)? 3(?: 0)?
+lgpl-3.0 | lesser | (?:gnu )?lesser general public@~(?: version| v)? 3(?: 0)?
 lgpl-3.0 | lgpl | (?:gnu )?lgpl ?(?:version |v)?3(?: 0)?@
 lppl-1.3 | latex | latex project public@(?: version| v)?(?: 1 3c?)?
 mit | expat | expat@
@@ -79,19 +81,19 @@ ncsa | ncsa | (?:university of illinois )?ncsa(?: open source)?@
 odbl-1.0 | database | open (?:data commons open )?database@(?: version| v)?(?: 1 0)?
 odc-by-1.0 | commons | open data commons attribution@(?: version| v)?(?: 1 0)?
 ofl-1.1 | font | (?:sil )?open font@(?: version| v)?(?: 1 1)?
-openssl | openssl | openssl@
-osl-3.0 | open | open software@(?: version| v)?(?: 3 0)?
-php-3.01 | php | php@(?: version| v)?(?: 3 01)?
-postgresql | postgresql | postgresql@
-psf-2.0 | python | python(?: software foundation)?@(?: version| v)?(?: 2)?
+openssl | openssl | openssl#
+osl-3.0 | open | open software#(?: version| v)?(?: 3 0)?
+php-3.01 | php | php#(?: version| v)?(?: 3 01)?
+postgresql | postgresql | postgresql#
+psf-2.0 | python | python(?: software foundation)?#(?: version| v)?(?: 2)?
 qpl-1.0 | public | q public@(?: version| v)?(?: 1 0)?
-ruby | ruby | ruby@
-sleepycat | sleepycat | sleepycat@
+ruby | ruby | ruby#
+sleepycat | sleepycat | sleepycat#
 sspl-1.0 | server | server side public@(?: version| v)?(?: 1)?
 unlicense | unlicense | unlicense
 upl-1.0 | universal | universal permissive@(?: version| v)?(?: 1 0)?
-vim | vim | vim@
-w3c | w3c | w3c(?: software)?(?: notice and)?@
+vim | vim | vim#
+w3c | w3c | w3c(?: software)?(?: notice and)?#
 wtfpl | wtfpl | wtfpl@(?: version| v)?(?: 2)?
 zlib | zlib | (?:zlib|zlib libpng)@
 zpl-2.1 | zope | zope public@(?: version| v)?(?: 2 1)?
@@ -117,14 +119,31 @@ for terms, title in CREATIVE_COMMONS.items():
             f"cc-{terms}-{version} | cc by | cc {terms.replace('-', ' ')}{places}",
         ]
 
-# How a text states a license: priority, score, and the words around its name ({name}) or identifier ({id}).
+# How the texts of licenses begin: label, keyword and words.
+TEXTS = """
+apache-2.0 | reproduction | terms and conditions for use reproduction and distribution
+bsd | redistribution | redistribution and use in source and binary forms with or without modification are permitted
+isc | granted | permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted
+mit | granted | permission is hereby granted free of charge to any person obtaining a copy of this software
+unlicense | unencumbered | this is free and unencumbered software released into the public domain
+zlib | granted | permission is granted to anyone to use this software for any purpose including commercial applications
+""".strip().splitlines()
+TEXT_PRIORITY, TEXT_SCORE = 4, 0.9
+
+# How a text states a license: priority, score, and the words around its name or identifier. {name} is any name,
+# {plain} one that is no ordinary word unless "license" follows, {named} one with that word.
+TERMS = "(?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?"
 STATEMENTS = (
     (5, 1.0, "spdx license identifier {id}"),
-    (4, 0.95, "(?:licen[sc]ed|released|distributed|available|provided|published) under (?:an? |the )?(?:terms (?:and conditions )?of (?:an? |the )?)?{name}"),
+    (4, 0.95, f"licen[sc]ed under {TERMS}{{name}}"),
+    (4, 0.95, f"(?:released|distributed|available|provided|published) under {TERMS}{{plain}}"),
     (4, 0.9, "(?:opensource org|spdx org) licenses {id}"),
     (3, 0.8, "licen[sc]e (?:is |type )?(?:an? |the )?{name}"),
     (2, 0.7, "{named}"),
 )
+# A further license, right after a statement.
+FURTHER = (4, 0.9, "(?:and|or|and or) (?:an? |the )?{plain}")
+NOTICE = "(?: as published by the free software foundation)?(?: either)?"
 
 FOUND = (
     "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
@@ -148,34 +167,49 @@ class Detection(NamedTuple):
     label: str
 
 
-def make_rules() -> list[Rule]:
-    """Every license in every form of statement, highest priority first."""
+def license_rules(forms: Iterable[tuple[int, float, str]]) -> list[Rule]:
+    """Every license in each of the ``forms`` of statement."""
     made = []
     for label, keyword, name in (re.split(r" \| ", line) for line in NAMES):
+        identifier = " ".join(re.findall("[a-z0-9]+", label))
+        name = name.replace("~", NOTICE)
+        named = re.sub("[@#]", " licen[sc]e", name)
         words = {
-            "id": " ".join(re.findall("[a-z0-9]+", label)),
-            "name": name.replace("@", "(?: licen[sc]e)?"),
-            "named": name.replace("@", " licen[sc]e"),
+            "name": re.sub("[@#]", "(?: licen[sc]e)?", name),
+            "plain": name.replace("@", "(?: licen[sc]e)?").replace("#", " licen[sc]e"),
+            "named": named,
         }
-        for priority, score, form in STATEMENTS:
-            # An identifier may be written without the license's name.
-            word = words["id"] if "{id}" in form else keyword
-            pattern = f"(?<= )(?:{form.format(**words)})(?= )"
-            made.append(Rule(priority, score, label, word.encode(), pattern.encode()))
-    return sorted(made, key=lambda rule: -rule.priority)
+        # An identifier may stand for the name, unless it is an ordinary word too.
+        short = {"id": identifier, "name": identifier} | ({"plain": identifier} if "#" not in name or " " in identifier else {})
+        for priority, score, form in forms:
+            for fill, word in ((words, keyword), (short, identifier)):
+                if any(f"{{{field}}}" in form for field in fill):
+                    made.append(Rule(priority, score, label, word.encode(), f"(?<= )(?:{form.format(**fill)})(?= )".encode()))
+    return made
+
+
+RULES = license_rules(STATEMENTS) + [
+    Rule(TEXT_PRIORITY, TEXT_SCORE, label, keyword.encode(), f"(?<= ){words}(?= )".encode())
+    for label, keyword, words in (line.split(" | ") for line in TEXTS)
+]
+RULES.sort(key=lambda rule: -rule.priority)
+FURTHER_RULES = license_rules([FURTHER])
 
 
-RULES = make_rules()
+def matches(rules: list[Rule], words: bytes) -> list[tuple[int, int, Rule]]:
+    return [(m.start(), m.end(), rule) for rule in rules if rule.keyword in words for m in re.finditer(rule.pattern, words)]
 
 
 def detect(words: bytes) -> list[Detection]:
     """Detections of all rules in a text given as words between single blanks, most covered ones removed."""
-    found = []
-    for rule in RULES:
-        if rule.keyword in words:
-            found += [(m.start(), m.end(), rule) for m in re.finditer(rule.pattern, words)]
+    found = matches(RULES, words)
     if not found:
         return []
+    ends = {end for _, end, _ in found}
+    for further in sorted(matches(FURTHER_RULES, words)):
+        if further[0] - 1 in ends:
+            found.append(further)
+            ends.add(further[1])
     # Words are counted by the blanks before them.
     blanks = np.flatnonzero(np.frombuffer(words, np.uint8) == 32)
     starts = np.searchsorted(blanks, [start for start, _, _ in found]) - 1
@@ -219,8 +253,8 @@ def scan_text(text: bytes) -> dict:
     return out
 
 
-# Every statement has one of these: "license" in some form, or "released under" and the like.
-SIGNS = b"licen", b"under"
+# Every statement has one of these: "license" in some form, "released under" and the like, or words of a license's text.
+SIGNS = b"licen", b"under", *sorted({line.split(" | ")[1].encode() for line in TEXTS})
 NOTHING = {"n_base": 0, "first_word": None, "last_word": None, "base_labels": "", "labels": "", "score": 0.0, "detections": []}
 
 

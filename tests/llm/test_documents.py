@@ -249,6 +249,41 @@ def test_license_statements_without_the_word_license(spark):
     assert rows(scan_licenses(table(spark, texts)), "doc_id", "labels", "score") == [(0, "gpl-3.0", 0.95), (1, "apache-2.0", 0.95), (2, "", 0.0)]
 
 
+def test_license_identifiers_lists_and_texts(spark):
+    texts = {
+        "License: MPL-2.0": "mpl-2.0",
+        "Licensed under MPL 2.0": "mpl-2.0",
+        "License: OFL-1.1": "ofl-1.1",
+        "Licensed under the BSD license": "bsd",
+        "Licensed under the 3-Clause BSD License": "bsd-3-clause",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided": "bsd",
+        "licensed under MIT and Apache 2.0": "apache-2.0,mit",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0 OR BSD-3-Clause)": "apache-2.0,bsd-3-clause,mit",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License": "gpl,gpl-2.0",
+        "GNU Lesser General Public License as published by the Free Software Foundation, version 3": "gpl,lgpl-3.0",
+        "he published under python 2": "",
+        "licensed under MIT and ruby red": "mit",
+        "released under the Ruby license": "ruby",
+        "MIT and Apache 2.0 were under review": "",
+    }
+    assert dict(zip(texts, (labels for _, labels in rows(scan_licenses(table(spark, list(texts))), "doc_id", "labels")))) == texts
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    rng = np.random.default_rng(8)
+    words = ["mit", "license", "apache", "general", "public", "General", "x", "\u00e9"]
+    texts = [rng.choice([" ", "-", "\n"]).join(rng.choice(words, rng.integers(0, 40))) for _ in range(300)]
+    phrases = {"mit": ["mit", "license"], "apache": ["apache", "license"], "gpl": ["general", "public", "license"]}
+    want = []
+    for i, text in enumerate(texts):
+        told = re.findall(r"[^\W_]+", text.lower())
+        found = [(at, label) for label, p in phrases.items() for at in range(len(told)) if told[at : at + len(p)] == p]
+        places = [at for at, _ in found]
+        want.append((i, len(told), len(found), min(places, default=None), max(places, default=None), ",".join(sorted({label for _, label in found}))))
+    assert rows(scan_licenses(table(spark, texts)), "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels") == want
+
+
 def spellings(pattern):
     """All texts that a pattern of literals, optional parts and groups of alternatives matches."""
     group = re.search(r"\(\?:([^()]*)\)(\??)|([^()])\?", pattern)

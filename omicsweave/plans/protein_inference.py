@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicsweave.functions.text import split_tokens
-from omicsweave.plans.proteomics import EXPERIMENT, PEPTIDES, PROTEINS
+from omicsweave.operators.tabular import split_explode, unpivot_samples
+from omicsweave.plans.proteomics import EXPERIMENT, LFQ_PREFIX, PEPTIDES, PROTEINS, ROW_ID, sample_names, source_rows
+from omicsweave.plans.proteomics_sql import SAMPLES
 from omicsweave.session import cut_lineage
 from omicsweave.sources.tables import read_table
 
@@ -106,6 +108,29 @@ def protein_inference(groups: DataFrame) -> DataFrame:
     )
 
 
+def inferred_quantification(groups: DataFrame) -> DataFrame:
+    """Intensity of each inferred group of accessions per experiment and sample.
+
+    A source row counts for one group only, the one with the most peptides among those of its
+    accessions (then the smallest id), so intensities add up to what was measured. ``n_rows``
+    counts the rows behind each sum. Only positive, finite intensities are measured ones;
+    rows delivered again count once, rows without a group not at all.
+    """
+    rows = cut_lineage(source_rows(groups, [PROTEINS, *[f"`{LFQ_PREFIX}{s}`" for s in sample_names(groups)]]))
+    members = accession_groups(observed_pairs(groups))
+    listed = split_explode(rows, PROTEINS, "uniprot_id", keep=[EXPERIMENT, ROW_ID]).join(members, [EXPERIMENT, "uniprot_id"])
+    best = F.min(F.struct((-F.col("n_peptides")).alias("order"), "group_id"))
+    owner = listed.groupBy(EXPERIMENT, ROW_ID).agg(best.alias("best")).select(EXPERIMENT, ROW_ID, "best.group_id")
+    owned = rows.join(owner, [EXPERIMENT, ROW_ID])
+    long = unpivot_samples(owned, [EXPERIMENT, "group_id"], sample_names(groups), LFQ_PREFIX, "value", "sample_name")
+    measured = long.where((F.col("value") > 0) & (F.col("value") < float("inf")))
+    return measured.groupBy(EXPERIMENT, "group_id", "sample_name").agg(F.sum("value").alias("intensity"), F.count("*").alias("n_rows"))
+
+
+def inferred_quantification_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inferred_quantification(read_table(spark, data_dir, "protein_groups"))
+
+
 def protein_inference_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return protein_inference(read_table(spark, data_dir, "protein_groups"))
 
@@ -135,3 +160,16 @@ SELECT held.experiment_id, uniprot_id, sets.group_id, len(held.peptides) AS n_pe
 FROM held JOIN sets USING (experiment_id, peptides)
 LEFT JOIN own ON own.experiment_id = sets.experiment_id AND own.group_id = sets.group_id
 """
+
+_LONG = " UNION ALL ".join(f"SELECT experiment_id, id, '{s}' AS sample_name, lfq_intensity_{s} AS value FROM src" for s in SAMPLES)
+INFERRED_QUANTIFICATION_SQL = f"""
+WITH inferred AS ({PROTEIN_INFERENCE_SQL}),
+src AS (SELECT DISTINCT ON (experiment_id, id) * FROM protein_groups),
+listed AS (SELECT experiment_id, id, unnest(string_split(protein_ids, ';')) AS uniprot_id FROM src),
+owner AS (
+    SELECT DISTINCT ON (experiment_id, id) experiment_id, id, group_id FROM listed JOIN inferred USING (experiment_id, uniprot_id)
+    ORDER BY experiment_id, id, n_peptides DESC, group_id
+)
+SELECT experiment_id, group_id, sample_name, sum(value) AS intensity, count(*) AS n_rows
+FROM ({_LONG}) JOIN owner USING (experiment_id, id) WHERE value > 0 AND isfinite(value) GROUP BY ALL
+"""

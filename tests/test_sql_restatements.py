@@ -20,6 +20,7 @@ from tests.conftest import assert_same_rows, duck_connection, table_dir
 CASES = {
     "reaction_omic_evidence": (mo.reaction_omic_evidence_from_tables, mo_sql.REACTION_OMIC_EVIDENCE_SQL),
     "protein_inference": (pi.protein_inference_from_tables, pi.PROTEIN_INFERENCE_SQL),
+    "inferred_quantification": (pi.inferred_quantification_from_tables, pi.INFERRED_QUANTIFICATION_SQL),
     "proteomics_graph": (pgr.proteomics_graph_from_tables, pgr.PROTEOMICS_GRAPH_SQL),
     "feature_library_match": (lm.feature_library_match_from_tables, lm.FEATURE_LIBRARY_MATCH_SQL),
     "node_lookup_by_name": (mo.node_lookup_by_name_from_tables, mo_sql.NODE_LOOKUP_BY_NAME_SQL),

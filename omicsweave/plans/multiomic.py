@@ -11,6 +11,7 @@ from omicsweave.operators.graph import Hop, edges_on_paths, lookup_nodes
 from omicsweave.plans import reaction_graph as rg
 from omicsweave.plans.annotations import confident_annotations
 from omicsweave.plans.proteomics import quantification_edges
+from omicsweave.session import cut_lineage
 from omicsweave.sources.tables import read_table
 
 
@@ -94,6 +95,43 @@ def reaction_omic_evidence(graph: dict[str, DataFrame], detected: DataFrame, qua
     return found.select("reaction_id", "n_metabolites", "n_detected", "n_proteins", "n_quantified")
 
 
+def currency_metabolites(contains: DataFrame, share: float = 0.01) -> DataFrame:
+    """Ids of metabolites in at least this ``share`` of all contains edges: water, protons and the like."""
+    edges = contains.count()
+    return contains.groupBy("metabolite_id").count().where(F.col("count") / edges >= share).select("metabolite_id")
+
+
+def producible_metabolites(graph: dict[str, DataFrame], detected: DataFrame, quantified: DataFrame) -> DataFrame:
+    """Metabolites that can be made from the ``detected`` ones, with the round in which they can.
+
+    Round 0 holds the detected and the currency metabolites. A reaction with a quantified
+    protein runs once all its reactants (at least one) are there, and yields its products in
+    the next round. ``detected`` holds ids as ``metabolite_id``, ``quantified`` as
+    ``protein_id``; other roles than reactant and product do not count.
+
+    A reaction keeps the number of reactants it still waits for, so a round looks only at
+    the reactions of metabolites that the round before made available.
+    """
+    running = graph["CATALYZES"].join(quantified.select("protein_id"), "protein_id", "left_semi").select("reaction_id")
+    edges = cut_lineage(graph["CONTAINS"].select("reaction_id", "metabolite_id", "role"))
+    parts = edges.join(running, "reaction_id", "left_semi")
+    reactants = cut_lineage(parts.where("role = 'reactant'").drop("role"))
+    products = cut_lineage(parts.where("role = 'product'").drop("role"))
+    waiting = reactants.groupBy("reaction_id").agg(F.count("*").alias("missing"))
+    new = detected.select("metabolite_id").unionByName(currency_metabolites(edges)).where("metabolite_id IS NOT NULL").distinct()
+    new = cut_lineage(new.withColumn("round", F.lit(0)))
+    available, number = new, 0
+    while not new.isEmpty():
+        number += 1
+        arrived = reactants.join(new, "metabolite_id", "left_semi").groupBy("reaction_id").agg(F.count("*").alias("arrived"))
+        left = F.col("missing") - F.coalesce("arrived", F.lit(0))
+        waiting = cut_lineage(waiting.where("missing > 0").join(arrived, "reaction_id", "left").select("reaction_id", left.alias("missing")))
+        made = products.join(waiting.where("missing = 0"), "reaction_id", "left_semi").select("metabolite_id").distinct()
+        new = cut_lineage(made.join(available, "metabolite_id", "left_anti").withColumn("round", F.lit(number)))
+        available = available.unionByName(new)
+    return available
+
+
 def annotation_metabolite_match_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     files = rg.read_reaction_files(spark, data_dir, ["Metabolite"])
     features = confident_annotations(read_table(spark, data_dir, "ms_alignments"))
@@ -120,10 +158,19 @@ def pathway_sample_quantification_from_tables(spark: SparkSession, data_dir: str
     return pathway_sample_quantification(graph, quantified_proteins(edges, read_table(spark, data_dir, "cyc_protein_accession")))
 
 
-def reaction_omic_evidence_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def evidence_from_tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
+    """The reaction graph, its detected metabolites and its quantified proteins."""
     graph = rg.reaction_graph(rg.read_reaction_files(spark, data_dir))
     features = confident_annotations(read_table(spark, data_dir, "ms_alignments"))
     detected = annotation_metabolite_match(features, graph["Metabolite"]).select(F.col("metaboliteID").alias("metabolite_id"))
     measured = quantification_edges(read_table(spark, data_dir, "protein_groups")).select("uniprot_id")
     quantified = read_table(spark, data_dir, "cyc_protein_accession").join(measured, "uniprot_id", "left_semi").select("protein_id")
-    return reaction_omic_evidence(graph, detected, quantified)
+    return graph, detected, quantified
+
+
+def reaction_omic_evidence_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reaction_omic_evidence(*evidence_from_tables(spark, data_dir))
+
+
+def producible_metabolites_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    return producible_metabolites(*evidence_from_tables(spark, data_dir))

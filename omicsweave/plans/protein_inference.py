@@ -4,12 +4,16 @@ Accessions with exactly the same peptides form one group; a group whose peptides
 to a single larger group is subsumed by it. Containment is searched without comparing all
 pairs of groups: a larger group must hold the smaller one's rarest peptide, so only the
 groups listed there are candidates, and bitmaps of their peptides rule most of them out
-inside the join. What is left is confirmed peptide by peptide.
+inside the join. What is left is confirmed on the full sets.
+
+The peptides of an accession travel as one list, so its name is not repeated for each of
+them. Only peptides that several groups hold are looked at one by one: a group with a peptide
+of its own cannot be subsumed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from omicsweave.functions.text import split_tokens
@@ -24,14 +28,15 @@ PEPTIDE = "peptide_sequence"
 MAP_WORDS = 4
 
 
-def observed_pairs(groups: DataFrame) -> DataFrame:
-    """Distinct accessions and peptides listed in one row, without empty tokens."""
+def peptide_sets(groups: DataFrame) -> DataFrame:
+    """Each accession with its distinct ``peptides`` as one sorted list; empty tokens do not count."""
 
     def tokens(column: str) -> Column:
         return F.filter(F.array_distinct(split_tokens(column)), lambda token: token != "")
 
-    listed = groups.select(EXPERIMENT, F.explode(tokens(PROTEINS)).alias("uniprot_id"), F.col(PEPTIDES))
-    return listed.select(EXPERIMENT, "uniprot_id", F.explode(tokens(PEPTIDES)).alias(PEPTIDE)).distinct()
+    listed = groups.select(EXPERIMENT, F.explode(tokens(PROTEINS)).alias("uniprot_id"), PEPTIDES)
+    cells = listed.groupBy(EXPERIMENT, "uniprot_id").agg(F.concat_ws(";", F.collect_set(PEPTIDES)).alias(PEPTIDES))
+    return cells.select(EXPERIMENT, "uniprot_id", F.sort_array(tokens(PEPTIDES)).alias("peptides")).where(F.size("peptides") > 0)
 
 
 def bitmap(number: int) -> Column:
@@ -41,40 +46,41 @@ def bitmap(number: int) -> Column:
     return F.bit_or(F.when(F.floor(place / 64) == number, bit).otherwise(F.lit(0).cast("long"))).alias(f"map_{number}")
 
 
-def accession_groups(pairs: DataFrame) -> DataFrame:
+def accession_groups(sets: DataFrame) -> DataFrame:
     """``group_id``, the smallest accession with the same peptides, and their number for each accession.
 
-    Sets are compared by their size and a 128-bit key that does not depend on order.
+    Sets are compared by their size and a 128-bit key of the sorted list.
     """
-    keys = [F.bit_xor(F.xxhash64(PEPTIDE, F.lit(salt))).alias(f"key_{salt}") for salt in range(2)]
-    sets = pairs.groupBy(EXPERIMENT, "uniprot_id").agg(F.count("*").alias("n_peptides"), *keys)
-    same = [EXPERIMENT, "n_peptides", "key_0", "key_1"]
-    leaders = sets.groupBy(*same).agg(F.min("uniprot_id").alias("group_id"))
-    return sets.join(leaders, same).select(EXPERIMENT, "uniprot_id", "group_id", "n_peptides")
+    keys = [F.xxhash64(F.lit(salt), "peptides").alias(f"key_{salt}") for salt in range(2)]
+    keyed = sets.select(EXPERIMENT, "uniprot_id", "peptides", F.size("peptides").cast("long").alias("n_peptides"), *keys)
+    same = Window.partitionBy(EXPERIMENT, "n_peptides", "key_0", "key_1")
+    return keyed.withColumn("group_id", F.min("uniprot_id").over(same)).select(EXPERIMENT, "uniprot_id", "group_id", "n_peptides", "peptides")
 
 
-def subsumed_groups(held: DataFrame, profiles: DataFrame) -> DataFrame:
+def subsumed_groups(held: DataFrame, shared: DataFrame, profiles: DataFrame) -> DataFrame:
     """``(experiment_id, group_id)`` of groups whose peptides all belong to one larger group.
 
-    ``held`` lists the peptides of each group; ``profiles`` has their number, the rarest with
-    the number of groups that hold it, and the bitmap.
+    ``held`` has the peptides of each group as a list, ``shared`` one row for each that other
+    groups hold too; ``profiles`` has the number of these, the rarest and their bitmap.
     """
-    shared = profiles.where(F.col("rarest.n_groups") > 1)
-    # The only peptide of a group lies in another group, which then is larger.
-    single = shared.where("n_peptides = 1").select(EXPERIMENT, "group_id")
     maps = [f"map_{i}" for i in range(MAP_WORDS)]
-    small = shared.where("n_peptides > 1").select(EXPERIMENT, "group_id", "n_peptides", F.col(f"rarest.{PEPTIDE}").alias(PEPTIDE), *maps)
-    large = held.join(profiles, [EXPERIMENT, "group_id"]).select(
-        EXPERIMENT, PEPTIDE, F.col("group_id").alias("larger"), F.col("n_peptides").alias("n_larger"), *[F.col(m).alias(f"of_{m}") for m in maps]
+    covered = profiles.join(held, [EXPERIMENT, "group_id"]).where(F.col("n_shared") == F.size("peptides"))
+    # The only peptide of a group lies in another group, which then is larger.
+    single = profiles.where("n_shared = 1").join(held.where(F.size("peptides") == 1), [EXPERIMENT, "group_id"], "left_semi")
+    small = covered.where("n_shared > 1").select(EXPERIMENT, F.col(f"rarest.{PEPTIDE}").alias(PEPTIDE), "group_id", "n_shared", "peptides", *maps)
+    small = cut_lineage(small)
+    large = shared.join(small.select(EXPERIMENT, PEPTIDE), [EXPERIMENT, PEPTIDE], "left_semi").join(profiles, [EXPERIMENT, "group_id"])
+    large = large.select(
+        EXPERIMENT, PEPTIDE, F.col("group_id").alias("larger"), F.col("n_shared").alias("n_larger"), *[F.col(m).alias(f"of_{m}") for m in maps]
     )
-    covered = F.col("n_larger") > F.col("n_peptides")
+    # Two groups never have the same peptides, so one that holds all of another's has more.
+    fits = (F.col("larger") != F.col("group_id")) & (F.col("n_larger") >= F.col("n_shared"))
     for m in maps:
-        covered &= F.col(m).bitwiseAND(F.col(f"of_{m}")) == F.col(m)
-    candidates = small.join(large, [EXPERIMENT, PEPTIDE]).where(covered).select(EXPERIMENT, "group_id", "larger", "n_peptides")
-    wanted = candidates.join(held, [EXPERIMENT, "group_id"])
-    found = wanted.join(held.withColumnRenamed("group_id", "larger"), [EXPERIMENT, "larger", PEPTIDE])
-    confirmed = found.groupBy(EXPERIMENT, "group_id", "larger").agg(F.count("*").alias("n"), F.first("n_peptides").alias("n_peptides"))
-    return single.unionByName(confirmed.where("n = n_peptides").select(EXPERIMENT, "group_id").distinct())
+        fits &= F.col(m).bitwiseAND(F.col(f"of_{m}")) == F.col(m)
+    candidates = small.join(large, [EXPERIMENT, PEPTIDE]).where(fits).select(EXPERIMENT, "group_id", "larger", "peptides")
+    others = held.select(EXPERIMENT, F.col("group_id").alias("larger"), F.col("peptides").alias("of_larger"))
+    confirmed = candidates.join(others, [EXPERIMENT, "larger"]).where(F.size(F.array_except("peptides", "of_larger")) == 0)
+    return single.select(EXPERIMENT, "group_id").unionByName(confirmed.select(EXPERIMENT, "group_id").distinct())
 
 
 def protein_inference(groups: DataFrame) -> DataFrame:
@@ -85,26 +91,24 @@ def protein_inference(groups: DataFrame) -> DataFrame:
     ``is_subsumed`` tells whether a single other group has all of them and more. Repeated
     rows and the order of rows and lists make no difference.
     """
-    pairs = cut_lineage(observed_pairs(groups))
-    members = cut_lineage(accession_groups(pairs))
-    leaders = members.where("uniprot_id = group_id").select(EXPERIMENT, "uniprot_id")
-    held = pairs.join(leaders, [EXPERIMENT, "uniprot_id"], "left_semi").withColumnRenamed("uniprot_id", "group_id")
-    n_groups = held.groupBy(EXPERIMENT, PEPTIDE).agg(F.count("*").alias("n_groups"))
-    profiles = (
-        held.join(n_groups, [EXPERIMENT, PEPTIDE])
-        .groupBy(EXPERIMENT, "group_id")
-        .agg(
-            F.count("*").alias("n_peptides"),
-            F.count_if(F.col("n_groups") == 1).alias("n_unique_peptides"),
-            F.min(F.struct("n_groups", PEPTIDE)).alias("rarest"),
-            *[bitmap(i) for i in range(MAP_WORDS)],
-        )
+    members = cut_lineage(accession_groups(peptide_sets(groups)))
+    held = members.where("uniprot_id = group_id").select(EXPERIMENT, "group_id", "peptides")
+    listed = held.select(EXPERIMENT, "group_id", F.explode("peptides").alias(PEPTIDE))
+    n_groups = F.count("*").over(Window.partitionBy(EXPERIMENT, PEPTIDE))
+    shared = cut_lineage(listed.withColumn("n_groups", n_groups).where("n_groups > 1"))
+    profiles = shared.groupBy(EXPERIMENT, "group_id").agg(
+        F.count("*").alias("n_shared"), F.min(F.struct("n_groups", PEPTIDE)).alias("rarest"), *[bitmap(i) for i in range(MAP_WORDS)]
     )
     profiles = cut_lineage(profiles)
-    subsumed = subsumed_groups(held, profiles).withColumn("found", F.lit(True))
-    described = profiles.select(EXPERIMENT, "group_id", "n_unique_peptides").join(subsumed, [EXPERIMENT, "group_id"], "left")
-    return members.join(described, [EXPERIMENT, "group_id"]).select(
-        EXPERIMENT, "uniprot_id", "group_id", "n_peptides", "n_unique_peptides", F.coalesce("found", F.lit(False)).alias("is_subsumed")
+    subsumed = subsumed_groups(held, shared.drop("n_groups"), profiles).withColumn("found", F.lit(True))
+    described = profiles.select(EXPERIMENT, "group_id", "n_shared").join(subsumed, [EXPERIMENT, "group_id"], "left")
+    return members.join(described, [EXPERIMENT, "group_id"], "left").select(
+        EXPERIMENT,
+        "uniprot_id",
+        "group_id",
+        "n_peptides",
+        (F.col("n_peptides") - F.coalesce("n_shared", F.lit(0))).alias("n_unique_peptides"),
+        F.coalesce("found", F.lit(False)).alias("is_subsumed"),
     )
 
 
@@ -117,7 +121,7 @@ def inferred_quantification(groups: DataFrame) -> DataFrame:
     rows delivered again count once, rows without a group not at all.
     """
     rows = cut_lineage(source_rows(groups, [PROTEINS, *[f"`{LFQ_PREFIX}{s}`" for s in sample_names(groups)]]))
-    members = accession_groups(observed_pairs(groups))
+    members = accession_groups(peptide_sets(groups)).drop("peptides")
     listed = split_explode(rows, PROTEINS, "uniprot_id", keep=[EXPERIMENT, ROW_ID]).join(members, [EXPERIMENT, "uniprot_id"])
     best = F.min(F.struct((-F.col("n_peptides")).alias("order"), "group_id"))
     owner = listed.groupBy(EXPERIMENT, ROW_ID).agg(best.alias("best")).select(EXPERIMENT, ROW_ID, "best.group_id")

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from omicsweave.plans.protein_inference import protein_inference
+from omicsweave.plans.protein_inference import accession_groups, peptide_sets, protein_inference
 
 SCHEMA = "experiment_id string, id long, protein_ids string, peptide_sequences string"
 
@@ -50,3 +50,14 @@ def test_every_peptide_is_explained(spark):
     kept = {row["uniprot_id"] for row in got if not row["is_subsumed"]}
     assert {t for _, _, ps, ts in rows if kept & set(ps.split(";")) for t in ts.split(";")} == {t for *_, ts in rows for t in ts.split(";")}
     assert all(row["n_unique_peptides"] == 0 for row in got if row["is_subsumed"])
+
+
+def test_peptides_of_an_accession_move_as_one_list(spark):
+    """An accession is one shuffled row, however many peptides its rows list."""
+    rows = [("a", i, "P;Q;;P", ";".join(f"t{k}" for k in range(i, i + 50)) + ";;t1") for i in range(20)] + [("a", 99, "R", ";")]
+    sets = peptide_sets(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    expected = sorted({f"t{k}" for k in range(69)})
+    assert sorted(map(tuple, accession_groups(sets).collect())) == [("a", name, "P", 69, expected) for name in "PQ"]
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    exchange = plan.index("Exchange hashpartitioning(experiment_id")
+    assert "explode" not in plan[:exchange] and plan.count("Exchange hashpartitioning(experiment_id") == 1

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicsweave.operators.graph import Hop, edges_on_paths, lookup_nodes
 from omicsweave.plans import reaction_graph as rg
 from omicsweave.plans.annotations import confident_annotations
-from omicsweave.plans.proteomics import quantification_edges
+from omicsweave.plans.proteomics import quantification_edges, sample_names
 from omicsweave.session import cut_lineage
 from omicsweave.sources.tables import read_table
 
@@ -62,18 +63,37 @@ def node_lookup_by_name(graph: dict[str, DataFrame], names: DataFrame) -> DataFr
     return reduce(DataFrame.unionByName, found)
 
 
-def quantified_proteins(quantification: DataFrame, accessions: DataFrame) -> DataFrame:
-    """Graph proteins with a non-zero intensity per experiment and sample, each once."""
-    measured = quantification.select("experiment_id", "sample_name", "uniprot_id").distinct()
-    return measured.join(accessions.select("uniprot_id", "protein_id"), "uniprot_id").select("experiment_id", "sample_name", "protein_id").distinct()
+def sample_bits(samples: Sequence[str]) -> list[Column]:
+    """Words ``samples_0``, ... of a bitmap with one bit for each of ``samples``, set for ``sample_name``."""
+    words = [samples[i : i + 64] for i in range(0, len(samples), 64)]
+    bits = [F.create_map(*[F.lit(x) for n, name in enumerate(word) for x in (name, n)])[F.col("sample_name")] for word in words]
+    one = F.lit(1).cast("long")
+    return [F.coalesce(F.call_function("shiftleft", one, bit), F.lit(0).cast("long")).alias(f"samples_{i}") for i, bit in enumerate(bits)]
 
 
-def pathway_sample_quantification(graph: dict[str, DataFrame], quantified: DataFrame) -> DataFrame:
-    """Per pathway and sample, how many of the pathway's proteins are quantified."""
+def quantified_proteins(quantification: DataFrame, accessions: DataFrame, samples: Sequence[str]) -> DataFrame:
+    """Graph proteins with a non-zero intensity, once per experiment, with a bitmap of their ``samples``."""
+    bits = sample_bits(samples)
+    words = [f"samples_{i}" for i in range(len(bits))]
+    merged = [F.bit_or(word).alias(word) for word in words]
+    measured = quantification.select("experiment_id", "uniprot_id", *bits).groupBy("experiment_id", "uniprot_id").agg(F.count("*"), *merged)
+    found = measured.join(accessions.select("uniprot_id", "protein_id"), "uniprot_id").groupBy("experiment_id", "protein_id")
+    return found.agg(F.count("*"), *merged).select("experiment_id", "protein_id", *words)
+
+
+def pathway_sample_quantification(graph: dict[str, DataFrame], quantified: DataFrame, samples: Sequence[str]) -> DataFrame:
+    """Per pathway and sample, how many of the pathway's proteins are quantified.
+
+    The samples of an experiment are counted side by side and become rows only at the end.
+    """
     members = rg.pathway_proteins(graph).select("pathway_id", "protein_id")
     totals = members.groupBy("pathway_id").agg(F.count("*").alias("n_proteins"))
-    counts = members.join(quantified, "protein_id").groupBy("pathway_id", "experiment_id", "sample_name").agg(F.count("*").alias("n_quantified"))
-    return counts.join(totals, "pathway_id").select("pathway_id", "experiment_id", "sample_name", "n_proteins", "n_quantified")
+    found = members.join(totals, "pathway_id").join(quantified, "protein_id")
+    counts = [F.count_if(F.call_function("getbit", f"samples_{i // 64}", F.lit(i % 64)) == 1).alias(f"n_{i}") for i in range(len(samples))]
+    wide = found.groupBy("pathway_id", "experiment_id").agg(F.max("n_proteins").alias("n_proteins"), *counts)
+    per_sample = F.array(*[F.struct(F.lit(name).alias("sample_name"), F.col(f"n_{i}").alias("n_quantified")) for i, name in enumerate(samples)])
+    rows = wide.select("pathway_id", "experiment_id", "n_proteins", F.inline(per_sample.cast("array<struct<sample_name:string,n_quantified:bigint>>")))
+    return rows.where("n_quantified > 0").select("pathway_id", "experiment_id", "sample_name", "n_proteins", "n_quantified")
 
 
 def reaction_omic_evidence(graph: dict[str, DataFrame], detected: DataFrame, quantified: DataFrame) -> DataFrame:
@@ -154,8 +174,10 @@ def node_lookup_by_name_from_tables(spark: SparkSession, data_dir: str) -> DataF
 
 def pathway_sample_quantification_from_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = rg.reaction_graph(rg.read_reaction_files(spark, data_dir))
-    edges = quantification_edges(read_table(spark, data_dir, "protein_groups"))
-    return pathway_sample_quantification(graph, quantified_proteins(edges, read_table(spark, data_dir, "cyc_protein_accession")))
+    groups = read_table(spark, data_dir, "protein_groups")
+    samples = sample_names(groups)
+    quantified = quantified_proteins(quantification_edges(groups, samples), read_table(spark, data_dir, "cyc_protein_accession"), samples)
+    return pathway_sample_quantification(graph, quantified, samples)
 
 
 def evidence_from_tables(spark: SparkSession, data_dir: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ import hashlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from omicsweave.operators.graph import (
@@ -95,9 +95,14 @@ def dropped_rows(
     nodes: Mapping[str, DataFrame],
     node_specs: Mapping[str, NodeSpec],
     line_col: str,
+    line_key: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Rows of one edge file that create no edge: ``edge_type, line_no, source_id, target_id``
-    and the two missing flags."""
+    and the two missing flags.
+
+    ``line_key`` makes ``line_no`` from ``line_col`` for these rows only, so that all others
+    are joined with a short value.
+    """
     rows = source.rows.select(spec.src_col, spec.dst_col, line_col)
     flagged = dangling_edge_rows(
         rows,
@@ -108,9 +113,10 @@ def dropped_rows(
         nodes[spec.dst_label],
         node_specs[spec.dst_label].key,
     )
+    line = F.col(line_col) if line_key is None else line_key(F.col(line_col))
     return flagged.select(
         F.lit(spec.name).alias("edge_type"),
-        F.col(line_col).alias("line_no"),
+        line.alias("line_no"),
         F.col(spec.src_col).alias("source_id"),
         F.col(spec.dst_col).alias("target_id"),
         "source_missing",
@@ -179,6 +185,7 @@ def merge_into_store(
     files: Mapping[str, FileRows],
     line_col: str | None = None,
     delivery: str | None = None,
+    line_keys: Mapping[str, Callable[[Column], Column]] | None = None,
 ) -> None:
     """Insert-if-absent merge of one delivery of files into the stored graph.
 
@@ -204,7 +211,7 @@ def merge_into_store(
     for spec in edge_specs:
         store.add_new(spec.name, entry, load_edges(spec, files[spec.name], nodes, by_label), spec.identity)
         if line_col is not None:
-            part = dropped_rows(spec, files[spec.name], nodes, by_label, line_col)
+            part = dropped_rows(spec, files[spec.name], nodes, by_label, line_col, (line_keys or {}).get(spec.name))
             dropped = part if dropped is None else dropped.unionByName(part)
     if dropped is not None:
         store.add(DROPPED, entry, dropped.withColumn("delivery", F.lit(delivery)))

@@ -17,14 +17,15 @@ Tables live in their own namespace (``mg_*``) so they never collide with the rea
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from omicsweave.operators.graph import EdgeSpec, NodeSpec
 from omicsweave.plans.graph_load import DROPPED, FileRows, load_edges, load_nodes, merge_into_store, table_counts
-from omicsweave.sources.csv import ORDER_COLS, read_csv_text
+from omicsweave.sources.csv import ORDER_COLS, ordered_files, read_csv_text
 from omicsweave.sources.graph_store import GraphStore
 
 
@@ -153,16 +154,18 @@ def build_metabolite_graph(
     store = _NamedStore(spark, store_root)
     line_col = "_line"
     with_line = {
-        name: FileRows(src.rows.withColumn(line_col, _line_key()), src.order_cols) if name not in NODE_BY_LABEL else src
+        name: FileRows(src.rows.withColumn(line_col, F.struct(*ORDER_COLS)), src.order_cols) if name not in NODE_BY_LABEL else src
         for name, src in files.items()
     }
-    merge_into_store(store, NODE_SPECS, EDGE_SPECS, with_line, line_col=line_col, delivery=delivery)
+    line_keys = {spec.name: partial(_line_key, list(ordered_files(files[spec.name].rows).values())) for spec in EDGE_SPECS}
+    merge_into_store(store, NODE_SPECS, EDGE_SPECS, with_line, line_col=line_col, delivery=delivery, line_keys=line_keys)
     names = [s.label for s in NODE_SPECS] + [s.name for s in EDGE_SPECS] + [DROPPED]
     counts = table_counts(store, names)
     mapping = F.create_map(*[F.lit(x) for kv in TABLE_NAMES.items() for x in kv])
     return counts.select(F.coalesce(mapping[F.col("output")], F.col("output")).alias("output"), "row_count")
 
 
-def _line_key():
+def _line_key(paths: Sequence[str], line: Column) -> Column:
     """A row key for dropped-row bookkeeping: file path and position inside it."""
-    return F.concat_ws(":", F.col("_file"), F.col("_block").cast("string"), F.col("_row").cast("string"))
+    path = F.element_at(F.array(*[F.lit(p) for p in paths]), line["_file"] + 1)
+    return F.concat_ws(":", path, line["_block"].cast("string"), line["_row"].cast("string"))

@@ -36,8 +36,9 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True, with_
 
     ``multi_line`` allows line breaks inside quoted fields (each file is then read by one
     task; folders of part files still read in parallel). ``with_order`` adds the columns of
-    :data:`ORDER_COLS`, which sort rows in file order across files and splits: file path,
-    split start, and a row id that grows along each split.
+    :data:`ORDER_COLS`, which sort rows in file order across files and splits: the file's
+    place in :func:`ordered_files`, split start, and a row id that grows along each split. A
+    number instead of the path keeps rows short while they are sorted.
     """
     df = (
         spark.read.option("header", True)
@@ -52,12 +53,21 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool = True, with_
     )
     if not with_order:
         return df
-    return df.select(
+    files = spark.createDataFrame(list(enumerate(ordered_files(df))), "_file int, _path string")
+    placed = df.select(
         "*",
-        F.col("_metadata.file_path").alias("_file"),
+        F.input_file_name().alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
     )
+    return placed.join(F.broadcast(files), "_path", "left").select(*[f"`{c}`" for c in df.columns], *ORDER_COLS)
+
+
+def ordered_files(df: DataFrame) -> dict[str, str]:
+    """URL and path of each file behind ``df``, in the order of paths in which ``_file`` numbers them."""
+    jvm = df.sparkSession.sparkContext._jvm
+    paths = {url: jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(url)).toString() for url in df.inputFiles()}
+    return dict(sorted(paths.items(), key=lambda file: file[1]))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema, multi_line: bool = True) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 
 from omicsweave.plans import annotations as ann
 from omicsweave.plans import proteomics as pg
-from omicsweave.sources.csv import read_csv_text, read_csv_typed, write_csv
+from omicsweave.sources.csv import ordered_files, read_csv_text, read_csv_typed, write_csv
 from omicsweave.sources.delimited import read_delimited_exports
 from omicsweave.sources.sqlite import read_sqlite_table
 
@@ -157,3 +157,24 @@ def test_batch_output_is_written_once(spark):
     assert write_batch_once(first, path)
     assert not write_batch_once(spark.createDataFrame([(3,)], "v long"), path)
     assert sorted(r["v"] for r in spark.read.parquet(path).collect()) == [1, 2]
+
+
+def test_csv_rows_carry_a_file_number_in_path_order(spark, tmp_path):
+    """Rows sort in file order by numbers alone, also where a path holds blanks, signs and letters beyond ASCII."""
+    folder = tmp_path / "délivery 1%2 +x"
+    folder.mkdir()
+    for name in ("b 2.csv", "a#1.csv", "ü.csv"):
+        (folder / name).write_text("v\n" + "".join(f"{name}{i}\n" for i in range(3)), encoding="utf-8")
+    rows = read_csv_text(spark, str(folder), with_order=True)
+    assert dict(rows.dtypes) == {"v": "string", "_file": "int", "_block": "bigint", "_row": "bigint"}
+    got = [row["v"] for row in rows.orderBy("_file", "_block", "_row").collect()]
+    assert got == [f"{name}{i}" for name in ("a#1.csv", "b 2.csv", "ü.csv") for i in range(3)]
+    assert {row["_file"] for row in rows.collect()} == {0, 1, 2}
+
+
+def test_file_numbers_lead_back_to_paths(spark, tmp_path):
+    """The listing that numbers files gives paths as Spark's file metadata does."""
+    write_csv(spark.range(6).repartition(3), f"{tmp_path}/t")
+    listed = ordered_files(read_csv_text(spark, f"{tmp_path}/t"))
+    found = spark.read.text(f"{tmp_path}/t").select("_metadata.file_path").distinct().collect()
+    assert list(listed.values()) == sorted(row["file_path"] for row in found)

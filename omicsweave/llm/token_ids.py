@@ -2,7 +2,7 @@
 
 Byte-pair encoders never merge across the borders of words, so a text's ids are the ids of
 its words in order. Every Python worker keeps the words it has seen: a word costs one call of
-the library, its repeats one dictionary lookup.
+the library, its repeats one dictionary lookup. When they grow too many, those used most stay.
 """
 
 from __future__ import annotations
@@ -28,10 +28,14 @@ LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 UNIT = re.compile(
     rf" ?[{LETTERS}]+(?=[{SPACE}!\"#$%&()*+,./:;=>?@|-]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+"
 )
+# The same for vocabularies without white space.
+UNSPACED_UNIT = re.compile(rf"[{LETTERS}]+(?=[{SPACE}!\"#$%&()*+,./:;=>?@|-]|\Z)|[^{SPACE}]+")
 PLAIN = re.compile(f"[{LETTERS}]+")
+# Lower case of the first 256 characters, none of which combines with others.
+LOWER = "".join(map(chr, range(256))).lower().encode("latin-1")
 
-# A worker keeps stretches of up to this length and starts afresh once they hold so many
-# characters, or ids, together, which bounds what it keeps to some 60 MB.
+# A worker keeps stretches of up to this length and drops those used least once they hold so
+# many characters, or ids, together, which bounds what it keeps to some 60 MB.
 MAX_KEPT_LENGTH = 64
 MAX_KEPT_CHARACTERS = 2_000_000
 
@@ -57,21 +61,47 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         spec = json.loads(tokenizer_json)
         steps = json.dumps([spec["normalizer"], spec["pre_tokenizer"]])
         self.lowers = "Lowercase" in steps
         self.drops_space = "Removed" in steps
         self.letters = byte_letters()
         # Special tokens that hold white space must not be cut: then texts go to the library whole.
-        spaced = any(re.search(f"[{SPACE}]", token["content"]) for token in spec["added_tokens"])
-        self.unit = re.compile("(?s).+") if spaced else UNIT
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
+        self.specials = [token["content"].lower() for token in spec["added_tokens"]]
+        spaced = any(re.search(f"[{SPACE}]", token) for token in self.specials)
+        self.unit = re.compile("(?s).+") if spaced else UNSPACED_UNIT if self.drops_space else UNIT
         self.characters = 0
         self.ids = array("I")
         self.ends = array("q", [0])
+        self.uses = np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        """Keeps the stretches used most, up to half of what a worker may keep."""
+        units, numbers = np.array(list(self), object), np.fromiter(self.values(), np.int64, len(self))
+        ids, ends = np.array(self.ids, np.uint32), np.array(self.ends)
+        characters = np.fromiter(map(len, units), np.int64, len(units))
+        lengths = np.diff(ends)[numbers]
+        order = np.argsort(-self.uses[numbers], kind="stable")
+        order = order[np.maximum(np.cumsum(characters[order]), np.cumsum(lengths[order])) <= MAX_KEPT_CHARACTERS // 2]
+        numbers, lengths = numbers[order], lengths[order]
+        stops = np.cumsum(lengths)
+        places = np.repeat(ends[numbers] - stops + lengths, lengths) + np.arange(lengths.sum())
+        self.clear()
+        self.update(zip(units[order], range(len(order))))
+        self.characters = int(characters[order].sum())
+        self.ids = array("I", ids[places].tobytes())
+        self.ends = array("q", np.append(0, stops).tobytes())
+        # Earlier uses count half, so that words of other texts can take their place.
+        self.uses = self.uses[numbers] // 2
+
+    def lower(self, text: str) -> str:
+        """``text`` in lower case where that leaves its ids as they are, so that a word is kept once."""
+        try:
+            lower = text.encode("latin-1").translate(LOWER).decode("latin-1")
+        except UnicodeEncodeError:
+            return text
+        return text if any(token in lower for token in self.specials) else lower
 
     def __missing__(self, unit: str) -> int:
         word = unit[1:] if unit[0] == " " else unit
@@ -81,7 +111,7 @@ class WordEncoder(dict):
                 symbols = symbols.encode().decode("latin-1").translate(self.letters)
             if word is not unit and not self.drops_space:
                 symbols = self.letters[32] + symbols
-            self.ids.extend([token.id for token in self.tokenizer.model.tokenize(symbols)])
+            self.ids.extend([token.id for token in self.model.tokenize(symbols)])
         else:
             self.ids.extend(self.tokenizer.encode(unit, add_special_tokens=False).ids)
         number = len(self.ends) - 1
@@ -95,9 +125,12 @@ class WordEncoder(dict):
         """Ids of all texts in a row, each text (null: empty) followed by ``end_id``, and the end of each."""
         if max(self.characters, len(self.ids)) > MAX_KEPT_CHARACTERS:
             self.forget()
-        units = [self.unit.findall(text or "") for text in texts]
+        units = [self.unit.findall(self.lower(text or "") if self.lowers else text or "") for text in texts]
         counts = np.fromiter(map(len, units), np.int64, len(units))
         numbers = np.fromiter(map(self.__getitem__, chain.from_iterable(units)), np.int64, counts.sum())
+        uses = np.bincount(numbers, minlength=len(self.ends) - 1)
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
         # The end id stands as one more stretch behind the units of each text.
         numbers = np.insert(numbers, np.cumsum(counts), len(self.ends) - 1)
         ends = np.append(np.array(self.ends), len(self.ids) + 1)

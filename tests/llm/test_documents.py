@@ -172,6 +172,46 @@ def test_long_stretches_are_not_kept(monkeypatch):
         assert all(len(unit) <= 64 for unit in encoder)
 
 
+def test_words_used_often_are_encoded_once_however_many_others_come(monkeypatch):
+    monkeypatch.setattr(token_ids, "MAX_KEPT_CHARACTERS", 2000)
+    met = Counter()
+
+    class Recorder(token_ids.WordEncoder):
+        def __missing__(self, unit):
+            met[unit] += 1
+            return super().__missing__(unit)
+
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        tokenizer_json = read_tokenizer(None, name)
+        encoder, tokenizer = Recorder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+        met.clear()
+        for i in range(100):
+            # Made-up words: two that every text repeats and ten of its own.
+            own = [f"{a}{b}new" for a, b in zip("abcdefghij", [chr(97 + i % 26) * (i // 26 + 1)] * 10)]
+            text = " ".join([" often again" * 5, *own, "often again"])
+            assert encoder.encode([text], 7)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7]
+        assert sum(met.values()) > 1000 and encoder.characters < 2500
+        assert [n for unit, n in met.items() if unit.strip() in ("often", "again")] == [1, 1]
+
+
+def test_case_and_white_space_leave_ids_as_the_library_gives_them():
+    # Made-up strings of characters that change, combine or split in special ways.
+    parts = [
+        *"aBÀÉßÿµ×ÞİΣςẞKJTW1½²", "\u0301", "\u030c", "\u0308", "'S", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>", "<|", "!", "-", ".", "中",
+        *"\t\n\v\f\r \x85\xa0\u1680\u2000\u2009\u200a\u200b\u2028\u2029\u202f\u205f\u3000\x1c\x1f", "  ", "The", "ÉTÉ",
+    ]
+    draw = np.random.default_rng(5)
+    latin = [part for part in parts if max(map(ord, part)) < 256]
+    texts = ["".join(draw.choice(some, 12)) for some in (parts, latin) for _ in range(2000)]
+    tokenizer_json = read_tokenizer(None, "word_bpe_49k.json")
+    encoder, tokenizer = token_ids.WordEncoder(tokenizer_json), Tokenizer.from_str(tokenizer_json)
+    for text in texts:
+        assert encoder.encode([text], 7)[0].tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 7], repr(text)
+    encoder = token_ids.WordEncoder(tokenizer_json)
+    encoder.encode(["Été\nété ÉTÉ the\tThe THE"], 7)
+    assert sorted(encoder) == ["the", "été"]
+
+
 def test_personal_data_spans_and_redaction(spark):
     # Invented addresses and numbers; the card passes its checksum, the second one does not.
     texts = [

@@ -45,3 +45,29 @@ proteins AS (
 SELECT reaction_id, n_metabolites, n_detected, n_proteins, n_quantified
 FROM metabolites JOIN proteins USING (reaction_id) WHERE n_detected > 0 AND n_quantified > 0
 """
+
+# Every step of the recursion holds all metabolites available so far; the last one is the result.
+PRODUCIBLE_METABOLITES_SQL = GRAPH_CTES.replace("WITH", "WITH RECURSIVE", 1) + ", " + ANNOTATION_CTES + ", " + PROTEIN_CTES.strip().removeprefix("WITH") + """
+, parts AS MATERIALIZED (
+  SELECT reaction_id, metabolite_id, role FROM contains_edges WHERE reaction_id IN (
+    SELECT reaction_id FROM catalyzes_edges WHERE protein_id IN (
+      SELECT protein_id FROM cyc_protein_accession WHERE uniprot_id IN (SELECT uniprot_id FROM quant)))),
+at_hand AS MATERIALIZED (
+  SELECT metaboliteID AS metabolite_id FROM metabolite_nodes WHERE name IN (SELECT metabolite_name FROM features)
+  UNION SELECT metabolite_id FROM contains_edges GROUP BY metabolite_id
+        HAVING 100 * count(*) >= (SELECT count(*) FROM contains_edges)),
+available AS (
+  SELECT metabolite_id, 0 AS round, 0 AS step FROM at_hand
+  UNION ALL (
+  WITH running AS (
+    SELECT p.reaction_id FROM parts p LEFT JOIN available a ON a.metabolite_id = p.metabolite_id
+    WHERE p.role = 'reactant' GROUP BY p.reaction_id HAVING count(a.metabolite_id) = count(*)),
+  made AS (
+    SELECT DISTINCT metabolite_id FROM parts
+    WHERE role = 'product' AND reaction_id IN (SELECT reaction_id FROM running)
+      AND metabolite_id NOT IN (SELECT metabolite_id FROM available)),
+  next AS (SELECT max(step) + 1 AS step FROM available)
+  SELECT a.metabolite_id, a.round, next.step FROM available a, next WHERE EXISTS (SELECT * FROM made)
+  UNION ALL SELECT made.metabolite_id, next.step, next.step FROM made, next))
+SELECT metabolite_id, round FROM available WHERE step = (SELECT max(step) FROM available)
+"""

@@ -19,6 +19,7 @@ from tests.conftest import assert_same_rows, duck_connection, table_dir
 
 CASES = {
     "reaction_omic_evidence": (mo.reaction_omic_evidence_from_tables, mo_sql.REACTION_OMIC_EVIDENCE_SQL),
+    "producible_metabolites": (mo.producible_metabolites_from_tables, mo_sql.PRODUCIBLE_METABOLITES_SQL),
     "protein_inference": (pi.protein_inference_from_tables, pi.PROTEIN_INFERENCE_SQL),
     "inferred_quantification": (pi.inferred_quantification_from_tables, pi.INFERRED_QUANTIFICATION_SQL),
     "proteomics_graph": (pgr.proteomics_graph_from_tables, pgr.PROTEOMICS_GRAPH_SQL),
